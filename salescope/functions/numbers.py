@@ -16,7 +16,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def number_or_null(text: Column | str) -> Column:
+def number_or_null_text(text: Column | str) -> Column:
     """Text read as a finite double; NULL for junk, empty or non-finite text."""
     token = F.regexp_extract(_col(text), NUMBER_TEXT, 1)
     value = F.when(token != "", token.try_cast("double"))
@@ -25,12 +25,12 @@ def number_or_null(text: Column | str) -> Column:
 
 def read_number(text: Column | str) -> Column:
     """Exported measure text as a number; unreadable text and NULL give 0."""
-    return F.coalesce(number_or_null(text), F.lit(0.0))
+    return F.coalesce(number_or_null_text(text), F.lit(0.0))
 
 
 def is_unreadable_number(text: Column | str) -> Column:
     """True for non-NULL text that is not a finite decimal number."""
-    return _col(text).isNotNull() & number_or_null(text).isNull()
+    return _col(text).isNotNull() & number_or_null_text(text).isNull()
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -48,3 +48,10 @@ def duration_text_hours(text: Column | str) -> Column:
     seconds = parts.getItem(3).try_cast("double")
     total_seconds = days * 86400.0 + hours * 3600.0 + minutes * 60.0 + seconds
     return F.when(is_duration_text(t), total_seconds / 3600.0)
+
+
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of the
+    session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
