@@ -1,8 +1,11 @@
 """Approximate counts and quantiles with bounded memory per group.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` keep a
-fixed-size sketch per group that merges map-side, so a group holding a large
-share of the rows never needs its values gathered in one place.
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): it keeps
+exact coupon lists while a group is small and switches to a fixed-size HLL
+array as it grows, so small groups come out exact and large ones stay within
+a small relative error. Quantiles use ``percentile_approx``. Both sketches
+merge map-side, so a group holding a large share of the rows never needs its
+values gathered in one place, and stored sketches can be unioned later.
 """
 
 from __future__ import annotations
@@ -10,23 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches. Five standard
-# deviations stay within 5 % relative error.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: relative standard error about
+# 1.04 / sqrt(2 ** 14) = 0.8 %, so 5 % is more than six standard errors.
+LG_CONFIG_K = 14
 # Rank accuracy of the quantile sketch: error at most n / QUANTILE_ACCURACY ranks.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_contacts_by_month(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = LG_CONFIG_K):
+    """Estimated number of distinct non-NULL values of ``column``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_distinct_contacts_by_month(rows: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:
     return (rows.filter(F.col("created_month").isNotNull()).groupBy("created_month")
-            .agg(F.approx_count_distinct("contact", rsd).alias("contacts")))
+            .agg(approx_distinct("contact", lg_k).alias("contacts")))
 
 
-def approx_campaign_reach(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_campaign_reach(rows: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:
     return (rows.filter(F.col("campaign").isNotNull()).groupBy("campaign").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("contact", rsd).alias("contacts"),
-        F.approx_count_distinct("deal_id", rsd).alias("deals")))
+        approx_distinct("contact", lg_k).alias("contacts"),
+        approx_distinct("deal_id", lg_k).alias("deals")))
 
 
 def approx_call_duration_quantiles(calls: DataFrame,
