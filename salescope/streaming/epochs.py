@@ -24,11 +24,14 @@ def epoch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_epoch(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows of the most recent epoch (for tables rewritten whole every batch)."""
+    """Rows of the most recent epoch (for tables rewritten whole every batch).
+
+    The epoch number is read first (one value from the partition listing), so
+    the scan prunes to that single partition.
+    """
     table = spark.read.parquet(table_dir)
-    last = table.agg(F.max(EPOCH).alias("_last"))
-    return (table.join(F.broadcast(last), F.col(EPOCH) == F.col("_last"))
-            .drop("_last", EPOCH))
+    last = table.select(F.max(EPOCH)).first()[0]
+    return table.filter(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
 
 
 def latest_per_key(spark: SparkSession, table_dir: str, key: list[str]) -> DataFrame:
