@@ -26,8 +26,10 @@ def load_deal_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal table: one row per deal, written keyed by deal_id."""
     deals = deals_of(spark, data_dir).select(*D.DEAL_COLUMNS)
-    # Clustering the file by deal_id keeps point lookups and later merges cheap.
-    deals = deals.repartitionByRange("deal_id").sortWithinPartitions("deal_id")
+    # The aggregation already hash-partitions by deal_id; sorting within those
+    # partitions clusters each file by deal_id (cheap lookups and merges)
+    # without another shuffle.
+    deals = deals.sortWithinPartitions("deal_id")
     return write_and_read(spark, deals, output_root(spark, data_dir, "deals"))
 
 
