@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.deals import LOST, PAYMENT_DONE
+from salescope.operators.selection import ntz_literal
 
 CATEGORICAL = ["source", "campaign_channel", "campaign_theme", "manager", "sla_band"]
 # Response-time bands in hours; the last band is open-ended.
@@ -64,14 +65,14 @@ def lead_pipeline(reg_param: float = 0.2) -> Pipeline:
 
 def training_set(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Deals created before the cut-off that reached a terminal stage."""
-    return (features.filter((F.col("created_time") < F.lit(cutoff).cast("timestamp_ntz"))
+    return (features.filter((F.col("created_time") < ntz_literal(cutoff))
                             & F.col("stage").isin(PAYMENT_DONE, LOST))
             .withColumn("label", F.col("is_won").cast("double")))
 
 
 def scoring_set(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Deals created from the cut-off on."""
-    return features.filter(F.col("created_time") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return features.filter(F.col("created_time") >= ntz_literal(cutoff))
 
 
 def fit_lead_model(deals: DataFrame, cutoff: dt.datetime = CUTOFF) -> PipelineModel:

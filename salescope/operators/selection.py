@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _month_start(month: str) -> datetime:
-    year, mon = month.split("-")
-    return datetime(int(year), int(mon), 1)
+def _month_start(month: str) -> Column:
+    year, mon = (int(p) for p in month.split("-"))
+    return ntz_literal(datetime(year, mon, 1))
 
 
-def _next_month_start(month: str) -> datetime:
+def _next_month_start(month: str) -> Column:
     year, mon = (int(p) for p in month.split("-"))
-    return datetime(year + (mon == 12), 1 if mon == 12 else mon + 1, 1)
+    return ntz_literal(datetime(year + (mon == 12), 1 if mon == 12 else mon + 1, 1))
+
+
+def ntz_literal(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal that does not pass through any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def filter_period(df: DataFrame, start: str | None = None, end: str | None = None,
@@ -33,9 +38,9 @@ def filter_period(df: DataFrame, start: str | None = None, end: str | None = Non
         ts = F.col(ts_col)
         cond = ts.isNotNull()
         if start is not None:
-            cond = cond & (ts >= F.lit(_month_start(start)).cast("timestamp_ntz"))
+            cond = cond & (ts >= _month_start(start))
         if end is not None:
-            cond = cond & (ts < F.lit(_next_month_start(end)).cast("timestamp_ntz"))
+            cond = cond & (ts < _next_month_start(end))
         return df.filter(cond)
     month = F.col(month_col)
     cond = month.isNotNull()
