@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (all timestamps are
 # timestamp_ntz, so this only affects formatting helpers), adaptive query
-# execution with skew-join splitting and partition coalescing.
+# execution with skew-join splitting and partition coalescing. Shuffles start
+# wide and AQE merges them to ~128 MB partitions, so the same plans size
+# themselves from a laptop sample to a full cluster; scans split at 128 MB.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,7 +27,11 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "salescope", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
+    """Create (or reuse) a session with the package defaults applied.
+
+    On a cluster also set ``spark.sql.shuffle.partitions`` high (for example
+    a few times the total core count); AQE coalesces what a stage does not need.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
