@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
 
@@ -23,21 +26,31 @@ def epoch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_epoch(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_epochs(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """All epochs of a result table, read with the stream's schema; a stream
+    that has not written yet gives an empty table."""
+    full = StructType([*schema.fields, StructField(EPOCH, LongType(), True)])
+    if not os.path.exists(table_dir) and "://" not in table_dir:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(table_dir)
+
+
+def latest_epoch(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """Rows of the most recent epoch (for tables rewritten whole every batch).
 
     The epoch number is read first (one value from the partition listing), so
     the scan prunes to that single partition.
     """
-    table = spark.read.parquet(table_dir)
+    table = read_epochs(spark, table_dir, schema)
     last = table.select(F.max(EPOCH)).first()[0]
     return table.filter(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
 
 
-def latest_per_key(spark: SparkSession, table_dir: str, key: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, table_dir: str, key: list[str],
+                   schema: StructType) -> DataFrame:
     """Current value of every key in a changelog table (its row of the latest
     epoch), a merge-on-read view of upserts written batch by batch."""
-    table = spark.read.parquet(table_dir)
+    table = read_epochs(spark, table_dir, schema)
     values = [c for c in table.columns if c not in key and c != EPOCH]
     latest = table.groupBy(*key).agg(
         F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))

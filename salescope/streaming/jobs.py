@@ -14,7 +14,7 @@ from salescope.operators.calls import MEANINGFUL_SECONDS
 from salescope.operators.marketing import K
 from salescope.sources import curate_calls, curate_deal_rows, schemas
 from salescope.streaming.epochs import (epoch_writer, latest_epoch, latest_per_key,
-                                        run_available)
+                                        read_epochs, run_available)
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = ("org.apache.spark.sql.execution.streaming.state."
@@ -57,7 +57,7 @@ def stream_call_counts(spark: SparkSession, source_dir: str, table_dir: str,
     counts = call_counts(_source(spark, source_dir, schemas.CALLS, files_per_batch))
     run_available(counts.writeStream.outputMode("complete")
                   .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
-    return latest_epoch(spark, table_dir)
+    return latest_epoch(spark, table_dir, counts.schema)
 
 
 # --- campaign-month spend -------------------------------------------------------------
@@ -80,7 +80,7 @@ def stream_campaign_month_spend(spark: SparkSession, source_dir: str, table_dir:
     layer = campaign_spend(_source(spark, source_dir, schemas.DEAL_ROWS, files_per_batch))
     run_available(layer.writeStream.outputMode("complete")
                   .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
-    return latest_epoch(spark, table_dir)
+    return latest_epoch(spark, table_dir, layer.schema)
 
 
 # --- deal state ------------------------------------------------------------------------
@@ -97,9 +97,14 @@ def deal_state(rows: DataFrame) -> DataFrame:
         F.max("modified_time").alias("last_modified"))
 
 
+DEAL_STATE_SCHEMA = schemas.from_spec(
+    "deal_id bigint, stage string, manager string, source string, amount_paid double, "
+    "rows bigint, last_modified timestamp_ntz")
+
+
 def read_deal_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current deal table from the per-batch upserts."""
-    state = latest_per_key(spark, table_dir, ["deal_id"])
+    state = latest_per_key(spark, table_dir, ["deal_id"], DEAL_STATE_SCHEMA)
     return state.select("deal_id", "stage", "manager", "source",
                         F.coalesce("amount_paid", F.lit(0.0)).alias("amount_paid"),
                         "rows", "last_modified")
@@ -117,7 +122,7 @@ def stream_deal_state(spark: SparkSession, source_dir: str, table_dir: str,
 
 # --- late stage-change alerts ------------------------------------------------------------
 
-ALERT_SCHEMA = ("deal_id long, row_seq long, previous_stage string, new_stage string, "
+ALERT_SCHEMA = ("deal_id bigint, row_seq bigint, previous_stage string, new_stage string, "
                 "quiet_days double, modified_time timestamp_ntz")
 ALERT_STATE_SCHEMA = "stage string, row_seq long, modified_micros long"
 
@@ -180,4 +185,4 @@ def stream_late_deal_alerts(spark: SparkSession, source_dir: str, table_dir: str
                                quiet_days)
     run_available(alerts.writeStream.outputMode("append")
                   .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
-    return spark.read.parquet(table_dir).drop("epoch")
+    return read_epochs(spark, table_dir, schemas.from_spec(ALERT_SCHEMA)).drop("epoch")
