@@ -16,19 +16,15 @@ def call_volume_forecast(calls: DataFrame, horizon_days: int = 28,
                          history_weeks: int = 8) -> DataFrame:
     dated = (calls.filter(F.col("call_start").isNotNull() & F.col("manager").isNotNull())
              .select("manager", F.to_date("call_start").alias("day")))
-    last = dated.agg(F.max("day").alias("last_day"))
-    window_start = F.date_sub(F.col("last_day"), history_weeks * 7 - 1)
-    recent = (dated.crossJoin(F.broadcast(last))
-              .filter(F.col("day") >= window_start)
+    last = dated.select(F.max("day")).scalar()
+    recent = (dated.filter(F.col("day") >= F.date_sub(last, history_weeks * 7 - 1))
               .groupBy("manager", (F.weekday("day") + 1).alias("day_index"))
               .agg(F.count(F.lit(1)).alias("calls")))
     per_weekday = recent.withColumn("mean_calls", F.col("calls") / F.lit(float(history_weeks)))
-    managers = recent.select("manager").distinct()
-    future = last.select(F.explode(F.sequence(F.date_add("last_day", 1),
-                                              F.date_add("last_day", horizon_days)))
-                         .alias("forecast_date"))
-    future = future.withColumn("day_index", F.weekday("forecast_date") + 1)
-    grid = managers.crossJoin(F.broadcast(future))
+    days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
+    grid = (recent.select("manager").distinct()
+            .select("manager", F.explode(days).alias("forecast_date"))
+            .withColumn("day_index", F.weekday("forecast_date") + 1))
     out = grid.join(per_weekday.select("manager", "day_index", "mean_calls"),
                     ["manager", "day_index"], "left")
     return out.select("manager", "forecast_date",

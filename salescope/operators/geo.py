@@ -39,17 +39,16 @@ def cap_top_cities(geo: DataFrame, k: int = MAP_CITY_CAP) -> DataFrame:
     """With more than ``k`` rows, keep every row of the ``k`` cities with most deals.
 
     The top list is a bounded top-k (at most ``k`` rows), so broadcasting it is
-    safe at any input size; the row count is a one-row aggregate. Rows without
-    a city only survive when the cap does not fire.
+    safe at any input size; the row count is a scalar subquery evaluated once.
+    Rows without a city only survive when the cap does not fire.
     """
     city_deals = (geo.filter(F.col("city").isNotNull()).groupBy("city")
                   .agg(F.sum("deal_count").alias("city_deals")))
     top = (city_deals.orderBy(F.col("city_deals").desc(), F.col("city").asc()).limit(k)
            .select("city", F.lit(True).alias("_in_top")))
-    n_rows = geo.agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = (geo.join(F.broadcast(top), "city", "left")
-               .crossJoin(F.broadcast(n_rows)))
-    kept = flagged.filter((F.col("_rows") <= k) | F.coalesce(F.col("_in_top"), F.lit(False)))
+    n_rows = geo.select(F.count(F.lit(1))).scalar()
+    flagged = geo.join(F.broadcast(top), "city", "left")
+    kept = flagged.filter((n_rows <= k) | F.coalesce(F.col("_in_top"), F.lit(False)))
     return kept.select(*geo.columns)
 
 
@@ -86,10 +85,10 @@ def geo_center(geo: DataFrame) -> DataFrame:
 def marker_size(geo: DataFrame, base: float = 8.0, span: float = 25.0,
                 flat: float = 10.0) -> DataFrame:
     """Add ``size = base + deal_count / max * span`` (``flat`` unless max > 0)."""
-    m = geo.agg(F.max("deal_count").alias("_m"))
-    size = (F.when(F.col("_m") > 0, F.lit(base) + F.col("deal_count") / F.col("_m") * span)
+    m = geo.select(F.max("deal_count")).scalar()
+    size = (F.when(m > 0, F.lit(base) + F.col("deal_count") / m * span)
             .otherwise(F.lit(flat)))
-    return geo.crossJoin(F.broadcast(m)).withColumn("size", size).drop("_m")
+    return geo.withColumn("size", size)
 
 
 def geo_points(geo: DataFrame, mode: str = "static") -> DataFrame:

@@ -3,8 +3,8 @@
 The export repeats an ad-spend line on every deal row it was joined to. The
 spend layer therefore averages spend per (spend_month, source, campaign) key
 instead of summing it; every later number is built from that layer and from
-deal-level aggregates, with one-row totals attached by broadcast cross joins
-rather than collected to the driver.
+deal-level aggregates; totals enter as scalar subqueries (one small job whose
+value is inlined), never collected through Python or joined as a cross product.
 """
 
 from __future__ import annotations
@@ -71,13 +71,16 @@ def product_paid_totals(paid: DataFrame) -> DataFrame:
 def effective_spend(spend: DataFrame, paid: DataFrame) -> DataFrame:
     """One row: spend of campaign months with a paid deal, and all spend.
 
-    A left-semi join counts each campaign month once however many deals it has.
+    The paid deals' keys are de-duplicated, so a campaign month counts once
+    however many deals it has; both sums come from one pass over the layer.
     """
-    keys = paid.filter(_all_present(K)).select(*K)
-    effective = spend.join(keys, K, "left_semi").agg(
-        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("effective_spend"))
-    total = spend.agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_spend"))
-    return effective.crossJoin(total)
+    keys = (paid.filter(_all_present(K)).select(*K).distinct()
+            .withColumn("_paid", F.lit(True)))
+    flagged = spend.join(keys, K, "left")
+    return flagged.agg(
+        F.coalesce(F.sum(F.when(F.col("_paid"), F.col("spend"))), F.lit(0.0))
+        .alias("effective_spend"),
+        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_spend"))
 
 
 def campaign_month_return(spend: DataFrame, sales: DataFrame) -> DataFrame:
@@ -127,8 +130,8 @@ def unit_economics(deals: DataFrame, acquisition_cost: DataFrame, ac_column: str
         F.count_if(is_real_paid_deal()).alias("buyers"),
         F.coalesce(F.sum(F.when(not_trial_or_demo() & is_payment_done(),
                                 F.col("amount_paid"))), F.lit(0.0)).alias("revenue"))
-    ac = acquisition_cost.select(F.col(ac_column).cast("double").alias("ac"))
-    u = base.crossJoin(ac).withColumn("transactions", F.col("buyers"))
+    ac = acquisition_cost.select(F.col(ac_column).cast("double")).scalar()
+    u = base.withColumn("ac", ac).withColumn("transactions", F.col("buyers"))
     u = u.withColumn("aov", safe_div("revenue", "transactions"))
     if dynamic_cogs:
         u = u.withColumn("cogs_rate", tier("aov", [1000.0], [0.05], 0.08))
@@ -201,21 +204,21 @@ def allocate_spend(sales: DataFrame, product_spend: DataFrame, total: DataFrame,
                    total_column: str = "effective_spend") -> DataFrame:
     """Spread ``total`` over products by their campaign spend weights.
 
-    When no product carries a weight the split follows revenue. The two sums
-    are a one-row aggregate attached by broadcast, so the allocation stays a
-    projection over the product rows.
+    When no product carries a weight the split follows revenue. The sums and
+    the total are scalar subqueries, so the allocation stays a projection over
+    the product rows.
     """
     products = (sales.select("product", "revenue")
                 .join(product_spend, "product", "left")
                 .withColumn("product_spend", F.coalesce("product_spend", F.lit(0.0))))
-    sums = products.agg(F.sum("product_spend").alias("_w"), F.sum("revenue").alias("_r"))
-    tot = total.select(F.col(total_column).cast("double").alias("_t"))
-    joined = products.crossJoin(F.broadcast(sums)).crossJoin(F.broadcast(tot))
-    by_weight = F.col("product_spend") * (F.col("_t") / F.col("_w"))
-    by_revenue = F.col("revenue") / F.col("_r") * F.col("_t")
-    spend = F.when(F.col("_w") != 0, by_weight).otherwise(by_revenue)
-    return joined.select("product", "revenue", "product_spend",
-                         spend.alias("marketing_spend"))
+    w = products.select(F.sum("product_spend")).scalar()
+    r = products.select(F.sum("revenue")).scalar()
+    t = total.select(F.col(total_column).cast("double")).scalar()
+    by_weight = F.col("product_spend") * (t / w)
+    by_revenue = F.col("revenue") / r * t
+    spend = F.when(w != 0, by_weight).otherwise(by_revenue)
+    return products.select("product", "revenue", "product_spend",
+                           spend.alias("marketing_spend"))
 
 
 PRODUCT_ECONOMICS_COLUMNS = [
@@ -252,20 +255,19 @@ def top_products_by_spend(allocation: DataFrame, k: int = 8) -> DataFrame:
 
 def budget_revenue_share(economics: DataFrame, spend: DataFrame, units: DataFrame) -> DataFrame:
     """Each product's share of effective spend and of total revenue."""
-    totals = (spend.select(F.col("effective_spend").alias("_s"))
-              .crossJoin(units.select(F.col("revenue").alias("_r"))))
-    joined = economics.crossJoin(F.broadcast(totals))
-    return joined.select(
+    budget = spend.select("effective_spend").scalar()
+    revenue = units.select("revenue").scalar()
+    return economics.select(
         "product",
-        (F.try_divide(F.col("marketing_spend"), F.col("_s")) * 100.0).alias("budget_pct"),
-        (F.try_divide(F.col("revenue"), F.col("_r")) * 100.0).alias("revenue_pct"))
+        (F.try_divide(F.col("marketing_spend"), budget) * 100.0).alias("budget_pct"),
+        (F.try_divide(F.col("revenue"), revenue) * 100.0).alias("revenue_pct"))
 
 
 def minmax_scale(df: DataFrame, column: str, lo: float = 30.0, hi: float = 90.0,
                  flat: float = 80.0, name: str = "size") -> DataFrame:
     """Scale ``column`` linearly onto ``[lo, hi]``; ``flat`` when all values are equal."""
-    bounds = df.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
-    scaled = (F.when(F.col("_hi") == F.col("_lo"), F.lit(flat))
-              .otherwise(F.lit(lo) + (F.col(column) - F.col("_lo"))
-                         / (F.col("_hi") - F.col("_lo")) * (hi - lo)))
-    return df.crossJoin(F.broadcast(bounds)).withColumn(name, scaled).drop("_lo", "_hi")
+    low = df.select(F.min(column)).scalar()
+    high = df.select(F.max(column)).scalar()
+    scaled = (F.when(high == low, F.lit(flat))
+              .otherwise(F.lit(lo) + (F.col(column) - low) / (high - low) * (hi - lo)))
+    return df.withColumn(name, scaled)

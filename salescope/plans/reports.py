@@ -253,7 +253,7 @@ def _deal_sections_from(deals: DataFrame) -> dict[str, DataFrame]:
 def marketing_sections_from(rows: DataFrame, deals: DataFrame) -> dict[str, DataFrame]:
     """Marketing sections for the default selection over an existing deal table."""
     f = MarketingFrames(rows, deals)
-    kpis = f.units.crossJoin(f.effective.select("effective_spend"))
+    kpis = f.units.withColumn("effective_spend", f.effective.select("effective_spend").scalar())
     share = M.budget_revenue_share(f.economics, f.effective, f.units)
     size = M.minmax_scale(f.economics.select("product", "ltv_cac"), "ltv_cac")
     products = (f.economics.join(share, "product", "left")
