@@ -7,10 +7,16 @@ amounts and flags take the maximum), so merging batches one after another
 ends at the same table as collapsing all rows at once, whatever the order
 in which late rows arrive.
 
-Every merge writes a new table version and then records the batch in a merge
-log; a batch already in the log is skipped, and a merge interrupted before
-its log entry is redone into the same version, so a re-run neither loses nor
-double-applies a batch.
+The table is partitioned into buckets of consecutive deal ids. A merge
+rewrites only the buckets its batch touches: it writes them as a new version
+folder, then records the batch, the version and the touched buckets in a merge
+log. The current table is, per bucket, the newest logged version holding that
+bucket. Since deal ids grow with time, a daily batch touches the newest
+buckets plus the few that late rows fall into, not the whole table.
+
+A batch already in the log is skipped, and a merge interrupted before its log
+entry is redone into the same (unlogged, hence unread) version, so a re-run
+neither loses nor double-applies a batch.
 """
 
 from __future__ import annotations
@@ -30,6 +36,9 @@ TABLE_COLUMNS = ["deal_id", "stage", "manager", "contact", "source", "campaign",
                  "amount_paid", "is_trial", "is_demo_payment", "created_time", "is_won",
                  "is_active"]
 LOG = "_merged_batches"
+# Consecutive deal ids per bucket: about a million deals, a few hundred MB of
+# state per bucket file at full scale.
+DEALS_PER_BUCKET = 1 << 20
 
 
 def partial_state(rows: DataFrame) -> DataFrame:
@@ -56,52 +65,74 @@ def merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy("deal_id").agg(*aggs)
 
 
-def _log(spark: SparkSession, table_dir: str) -> list[tuple[str, int]]:
+def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = os.path.join(table_dir, LOG)
-    try:
-        rows = spark.read.parquet(path).select("batch_id", "version").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return [(r.batch_id, r.version) for r in rows]
+    if not os.path.exists(path) and "://" not in path:
+        return None
+    return spark.read.parquet(path)
 
 
-def _version_path(table_dir: str, version: int) -> str:
-    return os.path.join(table_dir, f"version={version}")
+def _current_parts(log: DataFrame) -> DataFrame:
+    """(version, bucket) pairs that hold each bucket's newest state; at most
+    one row per bucket."""
+    return (log.select("version", F.explode("buckets").alias("bucket"))
+            .groupBy("bucket").agg(F.max("version").alias("version")))
+
+
+def _current_state(spark: SparkSession, table_dir: str, log: DataFrame) -> DataFrame:
+    data = spark.read.parquet(table_dir)
+    return data.join(F.broadcast(_current_parts(log)), ["version", "bucket"], "left_semi")
+
+
+def merged_versions(spark: SparkSession, table_dir: str) -> dict[str, int]:
+    """Batches recorded in the merge log, with the version each produced."""
+    log = _log(spark, table_dir)
+    if log is None:
+        return {}
+    return {r.batch_id: r.version for r in log.select("batch_id", "version").collect()}
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch_rows: DataFrame,
-                batch_id: str) -> int:
+                batch_id: str, deals_per_bucket: int = DEALS_PER_BUCKET,
+                merged: dict[str, int] | None = None) -> int:
     """Merge curated export rows of one batch into the deal table.
 
-    Returns the table version holding the batch. A batch already merged is
-    not applied again.
+    Returns the version holding the batch. A batch already merged is not
+    applied again. Only the batch's buckets are read and rewritten.
+    ``merged`` is the merge log as returned by ``merged_versions``; passing it
+    saves re-reading the log, and it is updated in place.
     """
-    log = _log(spark, table_dir)
-    done = dict(log)
-    if batch_id in done:
-        return done[batch_id]
-    current = max((v for _, v in log), default=0)
-    incoming = partial_state(batch_rows)
-    if current:
-        incoming = merge_states(spark.read.parquet(_version_path(table_dir, current))
-                                .unionByName(incoming))
+    merged = merged_versions(spark, table_dir) if merged is None else merged
+    if batch_id in merged:
+        return merged[batch_id]
+    current = max(merged.values(), default=0)
+    log = _log(spark, table_dir) if merged else None
+    bucket = F.floor(F.col("deal_id") / F.lit(deals_per_bucket)).cast("bigint")
+    incoming = partial_state(batch_rows).withColumn("bucket", bucket)
+    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    if log is not None and touched:
+        state = (_current_state(spark, table_dir, log)
+                 .filter(F.col("bucket").isin(touched)).drop("version"))
+        incoming = merge_states(state.unionByName(incoming)).withColumn("bucket", bucket)
     version = current + 1
-    incoming.write.mode("overwrite").parquet(_version_path(table_dir, version))
+    (incoming.repartition("bucket").sortWithinPartitions("deal_id")
+     .write.mode("overwrite").partitionBy("bucket")
+     .parquet(os.path.join(table_dir, f"version={version}")))
     entry = spark.createDataFrame(
-        [(batch_id, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "batch_id string, version int, merged_at timestamp_ntz")
+        [(batch_id, version, touched,
+          dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        "batch_id string, version int, buckets array<bigint>, merged_at timestamp_ntz")
     entry.write.mode("append").parquet(os.path.join(table_dir, LOG))
+    merged[batch_id] = version
     return version
 
 
 def read_deal_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current deal table with its public columns and outcome flags."""
-    version = max((v for _, v in _log(spark, table_dir)), default=0)
-    if not version:
+    log = _log(spark, table_dir)
+    if log is None:
         raise FileNotFoundError(f"no batch has been merged into {table_dir}")
-    t = spark.read.parquet(_version_path(table_dir, version))
+    t = _current_state(spark, table_dir, log)
     t = t.withColumn("amount_paid", F.coalesce("amount_paid", F.lit(0.0)))
     stage = F.col("stage")
     return t.select(
@@ -111,18 +142,26 @@ def read_deal_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def upsert_in_batches(spark: SparkSession, table_dir: str, raw_rows: DataFrame,
-                      batch_of: str = "month") -> DataFrame:
+                      batch_of: str = "month",
+                      deals_per_bucket: int = DEALS_PER_BUCKET) -> DataFrame:
     """Merge raw export rows batch by batch in modified_time order.
 
-    ``batch_of`` is ``month`` or ``day`` of modified_time. Only the list of
-    batch labels reaches the driver; each merge is a distributed job.
+    ``batch_of`` is ``month`` or ``day`` of modified_time. The rows are first
+    staged once, partitioned by batch (as separate daily exports would
+    arrive), so each merge reads only its own batch; only the list of batch
+    labels reaches the driver.
     """
     fmt = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}[batch_of]
+    staging = os.path.join(table_dir, "_staged_batches")
     rows = curate_deal_rows(raw_rows).withColumn(
-        "_batch", F.date_format("modified_time", fmt))
-    labels = sorted(r["_batch"] for r in rows.select("_batch").distinct().collect()
-                    if r["_batch"] is not None)
+        "batch", F.date_format("modified_time", fmt))
+    rows.write.mode("overwrite").partitionBy("batch").parquet(staging)
+    staged = spark.read.parquet(staging)
+    labels = sorted(r[0] for r in staged.select("batch").distinct().collect()
+                    if r[0] is not None)
+    merged = merged_versions(spark, table_dir)
     for label in labels:
-        merge_batch(spark, table_dir, rows.filter(F.col("_batch") == label).drop("_batch"),
-                    label)
+        if label not in merged:
+            merge_batch(spark, table_dir, staged.filter(F.col("batch") == label).drop("batch"),
+                        label, deals_per_bucket, merged)
     return read_deal_table(spark, table_dir)

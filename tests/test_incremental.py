@@ -62,9 +62,22 @@ def test_merge_is_idempotent_and_order_free(spark):
     table = fresh()
     rows = curate_deal_rows(raw_deal_rows(spark))
     late_first = [rows.filter("row_seq >= 6"), rows.filter("row_seq < 6")]
-    v1 = merge_batch(spark, table, late_first[0], "b1")
-    assert merge_batch(spark, table, late_first[0], "b1") == v1   # replay is skipped
-    merge_batch(spark, table, late_first[1], "b2")
+    v1 = merge_batch(spark, table, late_first[0], "b1", deals_per_bucket=2)
+    assert merge_batch(spark, table, late_first[0], "b1", deals_per_bucket=2) == v1
+    merge_batch(spark, table, late_first[1], "b2", deals_per_bucket=2)
+    got = read_deal_table(spark, table)
+    want = D.collapse_deals(rows).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    table = fresh()
+    rows = curate_deal_rows(raw_deal_rows(spark))
+    merge_batch(spark, table, rows.filter("deal_id <= 4"), "early", deals_per_bucket=2)
+    merge_batch(spark, table, rows.filter("deal_id > 4"), "late", deals_per_bucket=2)
+    written = sorted(p for p in os.listdir(os.path.join(table, "version=2"))
+                     if p.startswith("bucket="))
+    assert written == ["bucket=2", "bucket=3", "bucket=4"]
     got = read_deal_table(spark, table)
     want = D.collapse_deals(rows).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -76,7 +89,7 @@ def test_upsert_resumes_after_partial_run(spark):
     from datetime import datetime
     raw = raw_deal_rows(spark, modified=[datetime.fromisoformat(m) for m in modified])
     first = raw.filter(F.month("modified_time") == 1)
-    upsert_in_batches(spark, table, first)              # a run that stopped early
-    got = upsert_in_batches(spark, table, raw)          # the resumed run
+    upsert_in_batches(spark, table, first, deals_per_bucket=3)    # a run that stopped early
+    got = upsert_in_batches(spark, table, raw, deals_per_bucket=3)  # the resumed run
     want = D.collapse_deals(curate_deal_rows(raw)).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
