@@ -123,6 +123,11 @@ def deal_kpis(deals: DataFrame) -> DataFrame:
     )
 
 
+def real_paid_deals(deals: DataFrame) -> DataFrame:
+    """Buyers' deals: Payment Done above the demo amount, neither trial nor demo."""
+    return deals.filter(is_real_paid_deal())
+
+
 def exclude_trial_demo(deals: DataFrame) -> DataFrame:
     """Deals whose trial and demo flags are both false."""
     return deals.filter(not_trial_or_demo())
@@ -212,7 +217,7 @@ def manager_deal_performance_by_deal(deals: DataFrame) -> DataFrame:
 
 def monthly_revenue(deals: DataFrame) -> DataFrame:
     """Real paid deals and revenue per creation month."""
-    return (deals.filter(is_real_paid_deal()).groupBy("created_month").agg(
+    return (real_paid_deals(deals).groupBy("created_month").agg(
         F.count(F.lit(1)).alias("paid_deals"),
         F.sum("amount_paid").alias("revenue"),
         F.avg("amount_paid").alias("avg_payment")))

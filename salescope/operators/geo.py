@@ -91,13 +91,44 @@ def marker_size(geo: DataFrame, base: float = 8.0, span: float = 25.0,
     return geo.withColumn("size", size)
 
 
-def geo_points(geo: DataFrame, mode: str = "static") -> DataFrame:
-    """Map-ready rows; ``frame`` is the month in animated mode, else NULL."""
+NOT_SPECIFIED = "Not specified"
+ALL_MONTHS = "All months"
+
+
+def point_label(month: str | None = None):
+    """Hover text of a map point: city, country, period, deals, successes,
+    conversion (1 decimal), revenue (whole euros), level and lead source.
+
+    The period is the chosen month's row month, or 'All months' when no month
+    is chosen. Numbers are formatted as text, never in exponent notation.
+    """
+    period = F.col("created_month") if month is not None else F.lit(ALL_MONTHS)
+    rate = F.format_string("%.1f%%", F.col("success_rate"))
+    revenue = F.concat(F.lit("€"), F.format_number(F.coalesce("revenue", F.lit(0.0)), 0))
+
+    def part(name, value):
+        return F.concat(F.lit(f"{name}: "), F.coalesce(value.cast("string"),
+                                                        F.lit(NOT_SPECIFIED)))
+
+    return F.concat_ws(
+        " | ", part("City", F.col("city")), part("Country", F.col("country")),
+        part("Period", period), part("Deals", F.col("deal_count")),
+        part("Successes", F.col("success_count")), part("Conversion", rate),
+        part("Revenue", revenue), part("Level", F.col("language_level")),
+        part("Source", F.col("top_source")))
+
+
+def geo_points(geo: DataFrame, mode: str = "static", label=None) -> DataFrame:
+    """Map-ready rows; ``frame`` is the month in animated mode, else NULL.
+
+    ``label`` (for example ``point_label()``) adds the hover text column.
+    """
     sized = marker_size(geo)
     frame = F.col("created_month") if mode == "anim" else F.lit(None).cast("string")
+    extra = [label.alias("label")] if label is not None else []
     return sized.select("city", "lat", "lng", "language_level", "deal_count",
                         "success_count", "success_rate", "revenue", "size",
-                        frame.alias("frame"))
+                        frame.alias("frame"), *extra)
 
 
 def animation_frames(geo: DataFrame) -> DataFrame:

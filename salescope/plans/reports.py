@@ -159,8 +159,9 @@ def geo_sections(geo: DataFrame, country: str | None = "Germany", level: str | N
             F.lit(G.WORLD_CENTER[0]).alias("lat"), F.lit(G.WORLD_CENTER[1]).alias("lng"))
     else:
         center = G.geo_center(capped)
-    return {"kpis": G.geo_kpis(capped), "center": center,
-            "points": G.geo_points(capped, mode)}
+    label = G.point_label(month if mode == "static" else None)
+    points = G.geo_points(capped, mode, label=label)
+    return {"kpis": G.geo_kpis(capped), "center": center, "points": points}
 
 
 def geo_long(s: dict[str, DataFrame]) -> DataFrame:

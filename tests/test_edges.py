@@ -172,3 +172,13 @@ def test_sessions_cover_every_row(spark):
     sessions = S.deal_stage_sessions(rows)
     assert sessions.agg(F.sum("rows")).collect()[0][0] == rows.count()
     assert sessions.filter("session < 1").count() == 0
+
+
+def test_point_label(spark):
+    geo = curate_geo(raw_geo(spark, [
+        ("Bonn", "DE", 50.7, 7.1, "2024-03", "B1", None, 12345678, 2, 1234.4)]))
+    row = geo.select(G.point_label().alias("l"), G.point_label("2024-03").alias("m")).first()
+    assert row.l == ("City: Bonn | Country: Germany | Period: All months | Deals: 12345678 | "
+                     "Successes: 2 | Conversion: 0.0% | Revenue: €2,469 | Level: B1 | "
+                     "Source: Not specified")
+    assert "Period: 2024-03" in row.m
