@@ -127,9 +127,9 @@ ALERT_SCHEMA = ("deal_id bigint, row_seq bigint, previous_stage string, new_stag
 ALERT_STATE_SCHEMA = "stage string, row_seq long, modified_micros long"
 
 
-def _alerts_for(quiet_days: float, ttl_days: float):
+def _alerts_for(quiet_days: float, ttl_days: float | None):
     quiet_us = quiet_days * 86_400e6
-    ttl_ms = int(ttl_days * 86_400e3)
+    ttl_ms = int(ttl_days * 86_400e3) if ttl_days is not None else None
 
     def alerts(key, batches: Iterator[pd.DataFrame], state: GroupState):
         if state.hasTimedOut:
@@ -152,29 +152,33 @@ def _alerts_for(quiet_days: float, ttl_days: float):
             seq = r.row_seq
             last_us = now_us if last_us is None else max(last_us, now_us)
         state.update((stage, int(seq), int(last_us)))
-        # Expire ttl_days after the deal's last activity, never before the watermark.
-        state.setTimeoutTimestamp(max(last_us // 1000 + ttl_ms,
-                                      state.getCurrentWatermarkMs() + 1))
+        if ttl_ms is not None:
+            # Expire ttl_days after the deal's last activity, never before the watermark.
+            state.setTimeoutTimestamp(max(last_us // 1000 + ttl_ms,
+                                          state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame(out, columns=["deal_id", "row_seq", "previous_stage", "new_stage",
                                          "quiet_days", "modified_time"])
     return alerts
 
 
 def late_stage_alerts(rows: DataFrame, quiet_days: float = 30.0,
-                      watermark: str = "60 days", ttl_days: float = 400.0) -> DataFrame:
+                      watermark: str = "60 days", ttl_days: float | None = None) -> DataFrame:
     """Flag rows that change a deal's stage after ``quiet_days`` without activity.
 
-    Per-deal state (last stage, last activity) lives in the state store; the
-    watermark on modified_time lets deals idle for ``ttl_days`` expire, which
-    bounds the state to recently active deals.
+    Per-deal state (last stage, last activity) lives in the state store, one
+    small entry per deal. By default every deal keeps its entry, so a deal
+    revived by a re-export years later is still flagged: no alert is lost.
+    With ``ttl_days`` the watermark on modified_time expires deals idle that
+    long, bounding the state at the price of missing later revivals.
     """
     # Watermarks run on TIMESTAMP; the event-time copy only drives state expiry.
     base = (rows.select("deal_id", "row_seq", "stage", "modified_time",
                         F.col("modified_time").cast("timestamp").alias("event_time"))
             .withWatermark("event_time", watermark))
+    timeout = (GroupStateTimeout.EventTimeTimeout if ttl_days is not None
+               else GroupStateTimeout.NoTimeout)
     return base.groupBy("deal_id").applyInPandasWithState(
-        _alerts_for(quiet_days, ttl_days), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        _alerts_for(quiet_days, ttl_days), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", timeout)
 
 
 def stream_late_deal_alerts(spark: SparkSession, source_dir: str, table_dir: str,
