@@ -268,3 +268,38 @@ def source_month_conversion(deals: DataFrame) -> DataFrame:
                .alias("revenue")))
     return agg.withColumn("conversion_pct",
                           F.col("real_paid") / F.col("leads") * 100.0)
+
+
+def source_funnel(deals: DataFrame) -> DataFrame:
+    """The funnel steps per lead source (steps not nested, as in ``funnel``)."""
+    stage = F.col("stage")
+    converted = (is_payment_done() | F.coalesce(F.col("amount_paid") > 0, F.lit(False))
+                 | F.coalesce(F.col("is_trial"), F.lit(False))
+                 | F.coalesce(F.col("is_demo_payment"), F.lit(False)))
+    agg = (deals.filter(F.col("source").isNotNull()).groupBy("source").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(stage.isNull() | ~stage.isin(LOST, PAYMENT_DONE)).alias("active"),
+        F.count_if(F.coalesce(stage == LOST, F.lit(False))).alias("lost"),
+        F.count_if(converted).alias("converted"),
+        F.count_if(is_real_sale()).alias("real_paid")))
+    return agg.withColumn("conversion_pct", F.col("converted") / F.col("leads") * 100.0)
+
+
+def manager_response_leaderboard(deals: DataFrame, fast_hours: float = 2.0) -> DataFrame:
+    """Managers ranked by the share of their leads answered within ``fast_hours``.
+
+    The share counts deals with a known response time; win rate is the share
+    of all the manager's deals that are won.
+    """
+    sla = F.col("sla_hours")
+    agg = (deals.filter(F.col("manager").isNotNull()).groupBy("manager").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.count(sla).alias("with_sla"),
+        F.count_if(F.coalesce(sla < fast_hours, F.lit(False))).alias("fast"),
+        F.avg(sla).alias("avg_sla_hours"),
+        F.count_if(F.col("is_won")).alias("won")))
+    board = agg.select(
+        "manager", "deals", "with_sla", "avg_sla_hours",
+        safe_pct("fast", "with_sla").alias("within_2h_pct"),
+        (F.col("won") / F.col("deals") * 100.0).alias("win_rate"))
+    return rank_by(board, "within_2h_pct", "manager")

@@ -271,3 +271,13 @@ def minmax_scale(df: DataFrame, column: str, lo: float = 30.0, hi: float = 90.0,
     scaled = (F.when(high == low, F.lit(flat))
               .otherwise(F.lit(lo) + (F.col(column) - low) / (high - low) * (hi - lo)))
     return df.withColumn(name, scaled)
+
+
+def source_month_return(spend: DataFrame, sales: DataFrame) -> DataFrame:
+    """Spend, paid revenue and ROAS per spend month and source (all campaigns)."""
+    by_campaign = campaign_month_return(spend, sales)
+    agg = by_campaign.groupBy("spend_month", "source").agg(
+        F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue"),
+        F.sum("deals").alias("deals"),
+        F.count(F.lit(1)).alias("campaigns"))
+    return agg.withColumn("roas", F.try_divide(F.col("revenue"), F.col("spend")))

@@ -86,3 +86,11 @@ def response_time_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_month_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.source_month_conversion(deals_of(spark, data_dir))
+
+
+def source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.source_funnel(deals_of(spark, data_dir))
+
+
+def manager_response_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.manager_response_leaderboard(deals_of(spark, data_dir))

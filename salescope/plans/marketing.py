@@ -128,3 +128,8 @@ def product_ratio_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
     f = frames(spark, data_dir)
     return M.campaign_month_return(f.spend, M.campaign_month_sales(f.paid))
+
+
+def source_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = frames(spark, data_dir)
+    return M.source_month_return(f.spend, M.campaign_month_sales(f.paid))
