@@ -9,7 +9,7 @@ value is inlined), never collected through Python or joined as a cross product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import first_non_null, number_or_null_text, safe_div, tier
@@ -204,15 +204,17 @@ def allocate_spend(sales: DataFrame, product_spend: DataFrame, total: DataFrame,
                    total_column: str = "effective_spend") -> DataFrame:
     """Spread ``total`` over products by their campaign spend weights.
 
-    When no product carries a weight the split follows revenue. The sums and
-    the total are scalar subqueries, so the allocation stays a projection over
-    the product rows.
+    When no product carries a weight the split follows revenue. The sums run
+    as a window over the product rows (one row per product, a small
+    dimension), so they come from the same pass; the total is a scalar
+    subquery.
     """
     products = (sales.select("product", "revenue")
                 .join(product_spend, "product", "left")
                 .withColumn("product_spend", F.coalesce("product_spend", F.lit(0.0))))
-    w = products.select(F.sum("product_spend")).scalar()
-    r = products.select(F.sum("revenue")).scalar()
+    every_product = Window.partitionBy()
+    w = F.sum("product_spend").over(every_product)
+    r = F.sum("revenue").over(every_product)
     t = total.select(F.col(total_column).cast("double")).scalar()
     by_weight = F.col("product_spend") * (t / w)
     by_revenue = F.col("revenue") / r * t
@@ -265,9 +267,14 @@ def budget_revenue_share(economics: DataFrame, spend: DataFrame, units: DataFram
 
 def minmax_scale(df: DataFrame, column: str, lo: float = 30.0, hi: float = 90.0,
                  flat: float = 80.0, name: str = "size") -> DataFrame:
-    """Scale ``column`` linearly onto ``[lo, hi]``; ``flat`` when all values are equal."""
-    low = df.select(F.min(column)).scalar()
-    high = df.select(F.max(column)).scalar()
+    """Scale ``column`` linearly onto ``[lo, hi]``; ``flat`` when all values are equal.
+
+    Meant for per-dimension rows (one per product): the bounds are a window
+    over the whole frame.
+    """
+    every_row = Window.partitionBy()
+    low = F.min(column).over(every_row)
+    high = F.max(column).over(every_row)
     scaled = (F.when(high == low, F.lit(flat))
               .otherwise(F.lit(lo) + (F.col(column) - low) / (high - low) * (hi - lo)))
     return df.withColumn(name, scaled)
