@@ -29,11 +29,15 @@ def filter_period(df: DataFrame, start: str | None = None, end: str | None = Non
 
     With ``ts_col`` the bounds become a timestamp range on the raw column, so
     the predicate reaches the Parquet scan; with ``month_col`` the 'YYYY-MM'
-    text is compared. ``None`` leaves that side open; rows without a month
-    drop out once any bound is set.
+    text is compared. Given both (a table partitioned by month), both
+    predicates apply: the month prunes partitions, the timestamp row groups.
+    ``None`` leaves that side open; rows without a month drop out once any
+    bound is set.
     """
     if start is None and end is None:
         return df
+    if ts_col is not None and month_col is not None:
+        df = filter_period(df, start, end, month_col=month_col)
     if ts_col is not None:
         ts = F.col(ts_col)
         cond = ts.isNotNull()

@@ -12,9 +12,14 @@ from salescope.sources.tables import write_and_read
 
 
 def load_calls_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated call table: parsed start time and calendar parts, repeats kept."""
+    """Curated call table: parsed start time and calendar parts, repeats kept.
+
+    Partitioned by call month, so period selections read only their months.
+    """
     calls = load_calls(spark, data_dir).select(*CURATED_CALL_COLUMNS)
-    return write_and_read(spark, calls, output_root(spark, data_dir, "curated_calls"))
+    table = write_and_read(spark, calls, output_root(spark, data_dir, "curated_calls"),
+                           partition_by=["call_month"])
+    return table.select(*CURATED_CALL_COLUMNS)
 
 
 def call_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

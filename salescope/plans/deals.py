@@ -17,9 +17,13 @@ def deals_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_deal_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated row table: declared schema, coerced measures, month and paid flag."""
+    """Curated row table: declared schema, coerced measures, month and paid flag.
+
+    Partitioned by creation month, so period selections read only their months.
+    """
     rows = load_deal_rows(spark, data_dir)
-    table = write_and_read(spark, rows, output_root(spark, data_dir, "curated_rows"))
+    table = write_and_read(spark, rows, output_root(spark, data_dir, "curated_rows"),
+                           partition_by=["created_month"])
     return table.select(*CURATED_ROW_COLUMNS)
 
 

@@ -36,7 +36,7 @@ def select_rows(rows: DataFrame, source: str | None = None, campaign: str | None
                 education_type: str | None = None, start: str | None = None,
                 end: str | None = None) -> DataFrame:
     """Marketing selection on export rows (applied before any layer is built)."""
-    rows = filter_period(rows, start, end, ts_col="created_time")
+    rows = filter_period(rows, start, end, ts_col="created_time", month_col="created_month")
     return filter_equals(rows, source=source, campaign=campaign, education_type=education_type)
 
 

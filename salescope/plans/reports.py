@@ -60,7 +60,7 @@ def deals_sections(rows: DataFrame, manager: str | None = None, stage: str | Non
                    deals_path: str | None = None) -> dict[str, DataFrame]:
     """Sections of the deal report. Filters apply to rows before the collapse;
     the manager leaderboard always reads all rows."""
-    selected = filter_period(rows, start, end, ts_col="created_time")
+    selected = filter_period(rows, start, end, ts_col="created_time", month_col="created_month")
     selected = filter_equals(selected, manager=manager, stage=stage, source=source,
                              campaign=campaign)
     deals = _persisted(rows.sparkSession, D.collapse_deals(selected), deals_path)
@@ -223,9 +223,11 @@ def refresh_all_reports(spark: SparkSession, data_dir: str,
     raw_rows = read_deal_rows(spark, data_dir)
     raw_calls = read_calls(spark, data_dir)
 
-    rows = write_and_read(spark, curate_deal_rows(raw_rows), f"{root}/curated_rows")
+    # Curated tables are partitioned by month so later selections prune them.
+    rows = write_and_read(spark, curate_deal_rows(raw_rows), f"{root}/curated_rows",
+                          partition_by=["created_month"])
     calls = write_and_read(spark, curate_calls(raw_calls).select(*CURATED_CALL_COLUMNS),
-                           f"{root}/curated_calls")
+                           f"{root}/curated_calls", partition_by=["call_month"])
     geo = write_and_read(spark, curate_geo(read_geo(spark, data_dir))
                          .select(*CURATED_GEO_COLUMNS), f"{root}/curated_geo")
     write_and_read(spark, Q.quarantine_deal_rows(raw_rows), f"{root}/quarantine_rows")

@@ -56,3 +56,18 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_of(deals.deal_kpis(spark, data_dir("sf0.001")))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schema and all("campaign" not in s and "contact" not in s for s in schema)
+
+
+def test_period_selection_prunes_curated_partitions(spark):
+    from salescope.operators.selection import filter_period
+    from salescope.sources import output_root
+    d = data_dir("sf0.001")
+    deals.load_deal_rows_table(spark, d)
+    table = spark.read.parquet(output_root(spark, d, "curated_rows"))
+    selected = filter_period(table, "2024-01", "2024-03", ts_col="created_time",
+                             month_col="created_month")
+    plan = plan_of(selected)
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert any("created_month" in f and "2024-01" in f for f in filters), filters
+    months = {r.created_month for r in selected.select("created_month").distinct().collect()}
+    assert months <= {"2024-01", "2024-02", "2024-03"} and months
