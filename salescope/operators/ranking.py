@@ -1,8 +1,10 @@
-"""Ordering helpers for leaderboards and top-k lists.
+"""Ordering helpers for leaderboards, value lists and top-k lists.
 
-Leaderboards rank small per-dimension results (managers, products, sources),
-never fact rows; top-k lists use ``orderBy().limit(k)``, which Spark plans as
-a bounded ``TakeOrderedAndProject`` per partition.
+Positions are computed without gathering a group in one task: rows are
+range-partitioned by the ordering, numbered within each range partition, and
+shifted by the number of rows in earlier partitions (a small table of one
+count per partition and group). Top-k lists use ``orderBy().limit(k)``, which
+Spark plans as a bounded ``TakeOrderedAndProject`` per partition.
 """
 
 from __future__ import annotations
@@ -16,11 +18,35 @@ def _order(metric: str, key: str, ascending: bool) -> list[Column]:
     return [m, F.col(key).asc()]
 
 
+def positions(df: DataFrame, order: list[Column], groups: list[str] | None = None,
+              name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row in ``order`` within ``groups``.
+
+    ``order`` must be a total order (end it with a unique key). The rows of
+    one group may span several range partitions; no task holds more than its
+    range.
+    """
+    groups = groups or []
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in groups] + order
+    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
+    numbered = ranged.withColumn("_local", local)
+    counts = numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_part")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", *groups, F.coalesce(before, F.lit(0)).alias("_offset"))
+    # One row per (partition, group): bounded by the partition count times groups.
+    out = numbered.join(F.broadcast(offsets), ["_part", *groups])
+    return out.select((F.col("_offset") + F.col("_local")).cast("int").alias(name),
+                      *df.columns)
+
+
 def rank_by(df: DataFrame, metric: str, key: str, ascending: bool = False,
             name: str = "position") -> DataFrame:
     """Add a 1-based position by ``metric`` (NULLs last), ties by ``key`` ascending."""
-    pos = F.row_number().over(Window.orderBy(*_order(metric, key, ascending)))
-    return df.select(pos.cast("int").alias(name), *df.columns)
+    return positions(df, _order(metric, key, ascending), name=name)
 
 
 def top_k(df: DataFrame, metric: str, key: str, k: int, name: str = "rank") -> DataFrame:

@@ -67,10 +67,11 @@ def facet_values(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Sorted distinct non-NULL values of each filter column.
 
     ``sources`` maps a facet name to ``(frame, column)``. Each facet is a
-    ``distinct`` (partial aggregation before the shuffle); the position is a
-    rank within the facet's own small value list.
+    ``distinct`` (partial aggregation before the shuffle); positions are
+    computed range-partitioned, so a facet with very many values (campaign
+    tracking strings) is not ranked in a single task.
     """
-    from pyspark.sql import Window
+    from salescope.operators.ranking import positions
 
     parts = []
     for facet, (frame, column) in sources.items():
@@ -80,8 +81,8 @@ def facet_values(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    position = F.row_number().over(Window.partitionBy("facet").orderBy("value"))
-    return out.select("facet", "value", position.cast("int").alias("position"))
+    return positions(out, [F.col("value").asc()], groups=["facet"]) \
+        .select("facet", "value", "position")
 
 
 def period_bounds(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -182,3 +182,16 @@ def test_point_label(spark):
                      "Successes: 2 | Conversion: 0.0% | Revenue: €2,469 | Level: B1 | "
                      "Source: Not specified")
     assert "Period: 2024-03" in row.m
+
+
+def test_distributed_positions_match_a_window(spark):
+    from salescope.operators.ranking import positions
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", "c"]), rng.randint(0, 50) if rng.random() > 0.1 else None, i)
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, m int, k int")
+    order = [F.col("m").desc_nulls_last(), F.col("k").asc()]
+    got = positions(df, order, groups=["g"], partitions=7).collect()
+    want = df.select(F.row_number().over(Window.partitionBy("g").orderBy(*order))
+                     .alias("position"), "g", "m", "k").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
