@@ -195,3 +195,58 @@ def test_distributed_positions_match_a_window(spark):
     want = df.select(F.row_number().over(Window.partitionBy("g").orderBy(*order))
                      .alias("position"), "g", "m", "k").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_sessions_match_brute_force(spark):
+    """Gaps over 72 h split sessions; tiny time buckets force cross-bucket carries."""
+    rng = random.Random(11)
+    stages = ["New Lead", "Qualified", "Consultation Booked", "Payment Done", "Lost", None]
+    data = []
+    for seq in range(400):
+        deal = 1 if rng.random() < 0.5 else rng.randint(2, 30)
+        modified = datetime(2024, 1, 1) + (datetime(2024, 3, 1) - datetime(2024, 1, 1)) * \
+            rng.random()
+        data.append((seq, deal, rng.choice(stages), modified.replace(microsecond=0)))
+    rows = spark.createDataFrame(data, "row_seq long, deal_id long, stage string, "
+                                       "modified_time timestamp_ntz")
+    got = {(r.deal_id, r.session): r for r in
+           S.deal_stage_sessions(rows, gap_hours=72, bucket_seconds=86400).collect()}
+    want = {}
+    by_deal = {}
+    for seq, deal, stage, modified in data:
+        by_deal.setdefault(deal, []).append((modified, seq, stage))
+    for deal, items in by_deal.items():
+        items.sort()
+        session, prev = 0, None
+        for modified, seq, stage in items:
+            if prev is None or (modified - prev).total_seconds() > 72 * 3600:
+                session += 1
+                want[(deal, session)] = []
+            want[(deal, session)].append((modified, stage))
+            prev = modified
+    assert got.keys() == want.keys()
+    for key, items in want.items():
+        staged = [s for _, s in items if s is not None]
+        g = got[key]
+        assert g.rows == len(items)
+        assert (g.started, g.ended) == (items[0][0], items[-1][0])
+        assert g.first_stage == (staged[0] if staged else None)
+        assert g.last_stage == (staged[-1] if staged else None)
+        assert g.stages == len(set(staged))
+
+
+@pytest.mark.parametrize("width", [1, 3, 50, 1 << 16])
+def test_prefix_any_bucket_width(spark, width):
+    rng = random.Random(width)
+    data = [(i, rng.randint(1, 5), rng.choice([None, 1, 2, 3])) for i in range(200)]
+    df = spark.createDataFrame(data, "row_seq long, k long, v int")
+    got = S.exclusive_prefix(df, "k", ["row_seq"], S.seq_bucket("row_seq", width),
+                             {"mx": ("max", "v"), "sm": ("sum", "v"), "ls": ("last", "v")})
+    result = {r.row_seq: (r.mx, r.sm, r.ls) for r in got.collect()}
+    seen = {}
+    for seq, k, v in data:
+        earlier = seen.setdefault(k, [])
+        vals = [x for x in earlier if x is not None]
+        assert result[seq] == (max(vals) if vals else None, sum(vals),
+                               vals[-1] if vals else None)
+        earlier.append(v)
