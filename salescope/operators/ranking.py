@@ -27,10 +27,13 @@ def positions(df: DataFrame, order: list[Column], groups: list[str] | None = Non
     range.
     """
     groups = groups or []
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + order
-    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    # Without an explicit count, adaptive execution may merge adjacent ranges of
+    # a small input; merged partitions stay in range order, which is all the
+    # numbering needs.
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions
+              else df.repartitionByRange(*keys))
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
     local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
     numbered = ranged.withColumn("_local", local)
     counts = numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
