@@ -35,17 +35,6 @@ def read_epochs(spark: SparkSession, table_dir: str, schema: StructType) -> Data
     return spark.read.schema(full).parquet(table_dir)
 
 
-def latest_epoch(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """Rows of the most recent epoch (for tables rewritten whole every batch).
-
-    The epoch number is read first (one value from the partition listing), so
-    the scan prunes to that single partition.
-    """
-    table = read_epochs(spark, table_dir, schema)
-    last = table.select(F.max(EPOCH)).first()[0]
-    return table.filter(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
-
-
 def latest_per_key(spark: SparkSession, table_dir: str, key: list[str],
                    schema: StructType) -> DataFrame:
     """Current value of every key in a changelog table (its row of the latest
@@ -54,7 +43,8 @@ def latest_per_key(spark: SparkSession, table_dir: str, key: list[str],
     values = [c for c in table.columns if c not in key and c != EPOCH]
     latest = table.groupBy(*key).agg(
         F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]) \
+        .select(*[c for c in table.columns if c != EPOCH])
 
 
 def run_available(query_builder, checkpoint_dir: str):

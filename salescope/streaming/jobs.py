@@ -13,8 +13,8 @@ from salescope.functions import first_non_null, last_non_null
 from salescope.operators.calls import MEANINGFUL_SECONDS
 from salescope.operators.marketing import K
 from salescope.sources import curate_calls, curate_deal_rows, schemas
-from salescope.streaming.epochs import (epoch_writer, latest_epoch, latest_per_key,
-                                        read_epochs, run_available)
+from salescope.streaming.epochs import (epoch_writer, latest_per_key, read_epochs,
+                                        run_available)
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = ("org.apache.spark.sql.execution.streaming.state."
@@ -52,12 +52,16 @@ def call_counts(calls: DataFrame) -> DataFrame:
 
 def stream_call_counts(spark: SparkSession, source_dir: str, table_dir: str,
                        checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the call-count stream over all available files; return the table."""
+    """Run the call-count stream over all available files; return the table.
+
+    Each micro-batch writes only the (month, manager) groups it changed; the
+    table is read as the latest value per group.
+    """
     _use_rocksdb(spark)
     counts = call_counts(_source(spark, source_dir, schemas.CALLS, files_per_batch))
-    run_available(counts.writeStream.outputMode("complete")
+    run_available(counts.writeStream.outputMode("update")
                   .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
-    return latest_epoch(spark, table_dir, counts.schema)
+    return latest_per_key(spark, table_dir, ["call_month", "manager"], counts.schema)
 
 
 # --- campaign-month spend -------------------------------------------------------------
@@ -76,11 +80,12 @@ def campaign_spend(rows: DataFrame) -> DataFrame:
 
 def stream_campaign_month_spend(spark: SparkSession, source_dir: str, table_dir: str,
                                 checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the spend-layer stream; each micro-batch writes the keys it changed."""
     _use_rocksdb(spark)
     layer = campaign_spend(_source(spark, source_dir, schemas.DEAL_ROWS, files_per_batch))
-    run_available(layer.writeStream.outputMode("complete")
+    run_available(layer.writeStream.outputMode("update")
                   .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
-    return latest_epoch(spark, table_dir, layer.schema)
+    return latest_per_key(spark, table_dir, list(K), layer.schema)
 
 
 # --- deal state ------------------------------------------------------------------------
