@@ -46,3 +46,10 @@ def test_refresh_twice_replaces_outputs(spark):
     assert spark.read.parquet(os.path.join(root, "curated_rows")).count() == \
         spark.read.parquet(os.path.join(d, "deal_rows.parquet")).count()
     assert {r[0] for r in first} == {"deals", "calls", "marketing", "geo"}
+
+
+def test_command_line_report(spark, capsys):
+    from salescope.__main__ import main
+    assert main(["report", "calls", data_dir("sf0.001"), "--call-type", "Outbound",
+                 "--start", "2024-01", "--end", "2024-06"]) == 0
+    assert "report:" in capsys.readouterr().out
