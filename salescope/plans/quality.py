@@ -1,18 +1,11 @@
-"""Data-quality, row-order and cross-report jobs over an export folder."""
+"""Data-quality jobs over the raw exports: profile, quarantine, duplicates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import activity as A
 from salescope.operators import quality as Q
-from salescope.operators import sequence as S
-from salescope.operators import sketches as K
-from salescope.operators.selection import facet_values as facets
-from salescope.operators.selection import period_bounds as bounds
-from salescope.plans.deals import deals_of
-from salescope.sources import (load_calls, load_deal_rows, load_geo, output_root, read_calls,
-                               read_deal_rows)
+from salescope.sources import output_root, read_calls, read_deal_rows
 from salescope.sources.tables import write_and_read
 
 
@@ -34,63 +27,3 @@ def quarantine_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.call_duplicates(read_calls(spark, data_dir))
-
-
-def late_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.late_export_rows(load_deal_rows(spark, data_dir))
-
-
-def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stage_transitions(load_deal_rows(spark, data_dir))
-
-
-def deal_stage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.deal_stage_sessions(load_deal_rows(spark, data_dir))
-
-
-def deal_call_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.deal_call_activity(deals_of(spark, data_dir), load_calls(spark, data_dir))
-
-
-def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.manager_scorecard(deals_of(spark, data_dir), load_calls(spark, data_dir))
-
-
-def manager_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.manager_monthly_activity(deals_of(spark, data_dir), load_calls(spark, data_dir))
-
-
-def approx_distinct_contacts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.approx_distinct_contacts_by_month(load_deal_rows(spark, data_dir))
-
-
-def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.approx_campaign_reach(load_deal_rows(spark, data_dir))
-
-
-def approx_call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.approx_call_duration_quantiles(load_calls(spark, data_dir))
-
-
-def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filter values offered by each report's selection controls."""
-    rows = load_deal_rows(spark, data_dir)
-    calls = load_calls(spark, data_dir)
-    geo = load_geo(spark, data_dir)
-    return facets({
-        "deals_manager": (rows, "manager"), "deals_stage": (rows, "stage"),
-        "deals_source": (rows, "source"), "deals_campaign": (rows, "campaign"),
-        "marketing_education_type": (rows, "education_type"),
-        "calls_manager": (calls, "manager"), "calls_type": (calls, "call_type"),
-        "geo_country": (geo, "country"), "geo_level": (geo, "language_level"),
-        "geo_source": (geo, "top_source"), "geo_month": (geo, "created_month"),
-    })
-
-
-def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default report periods: first and last month of each export."""
-    return bounds({
-        "deals": (load_deal_rows(spark, data_dir), "created_month"),
-        "calls": (load_calls(spark, data_dir), "call_month"),
-        "geo": (load_geo(spark, data_dir), "created_month"),
-    })

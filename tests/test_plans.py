@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from salescope.plans import calls, deals, geo, marketing, quality
+from salescope.plans import activity, calls, deals, geo, marketing, quality, sequences
 from tests.conftest import data_dir
 
 PURE_JOBS = {
@@ -21,10 +21,10 @@ PURE_JOBS = {
     "product_ratio_scale": marketing.product_ratio_scale,
     "campaign_month_return": marketing.campaign_month_return,
     "cap_top_cities": geo.cap_top_cities, "geo_points": geo.geo_points,
-    "stage_transitions": quality.stage_transitions,
-    "late_export_rows": quality.late_export_rows,
-    "deal_call_activity": quality.deal_call_activity,
-    "manager_scorecard": quality.manager_scorecard,
+    "stage_transitions": sequences.stage_transitions,
+    "late_export_rows": sequences.late_export_rows,
+    "deal_call_activity": activity.deal_call_activity,
+    "manager_scorecard": activity.manager_scorecard,
     "deal_rows_profile": quality.deal_rows_profile,
 }
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
