@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import forecast as FC
@@ -14,11 +12,14 @@ from salescope.sources.tables import write_and_read
 
 
 def lead_win_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on deals closed before the cut-off, save the model, write the scores."""
+    """Train on deals closed before the cut-off, save the model, write the scores.
+
+    A re-run replaces the saved model and the scored table.
+    """
     root = output_root(spark, data_dir, "lead_scoring")
     deals = write_and_read(spark, deals_of(spark, data_dir), f"{root}/deals")
     model = SC.fit_lead_model(deals)
-    model.write().overwrite().save(f"{root}/model-{uuid.uuid4().hex[:12]}")
+    model.write().overwrite().save(f"{root}/model")
     return write_and_read(spark, SC.score_leads(model, deals), f"{root}/scores")
 
 
