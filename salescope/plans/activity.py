@@ -10,12 +10,15 @@ from salescope.sources import load_calls
 
 
 def deal_call_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deal: distinct and meaningful calls, talk time and first call, beside its outcome."""
     return A.deal_call_activity(deals_of(spark, data_dir), load_calls(spark, data_dir))
 
 
 def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager: deals and wins beside calls, distinct calls and meaningful share."""
     return A.manager_scorecard(deals_of(spark, data_dir), load_calls(spark, data_dir))
 
 
 def manager_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager and month: deals created and won, calls and meaningful calls."""
     return A.manager_monthly_activity(deals_of(spark, data_dir), load_calls(spark, data_dir))

@@ -23,14 +23,18 @@ def load_calls_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean duration, meaningful share, short-call mean and active managers over all calls.
+    """
     return C.call_kpis(load_calls(spark, data_dir))
 
 
 def meaningful_call_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call KPIs over calls of at least 3 seconds."""
     return C.call_kpis(C.filter_call_duration(load_calls(spark, data_dir), "meaningful"))
 
 
 def short_call_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call KPIs over calls under 5 seconds."""
     return C.call_kpis(C.filter_call_duration(load_calls(spark, data_dir), "short"))
 
 
@@ -44,24 +48,30 @@ def filtered_call_kpis(spark: SparkSession, data_dir: str, call_type: str | None
 
 
 def calls_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per hour of day (hours without calls absent)."""
     return C.calls_by_hour(load_calls(spark, data_dir))
 
 
 def calls_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per month; calls without a readable start form the NULL month."""
     return C.calls_by_month(load_calls(spark, data_dir))
 
 
 def calls_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per weekday, seven rows Monday to Sunday, NULL for a day without calls."""
     return C.calls_by_weekday(load_calls(spark, data_dir))
 
 
 def call_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per type with its share of typed calls."""
     return C.call_type_mix(load_calls(spark, data_dir))
 
 
 def manager_call_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call owners ranked by meaningful share, with calls and mean duration."""
     return C.manager_call_performance(load_calls(spark, data_dir))
 
 
 def call_hour_weekday_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls and meaningful share per weekday and hour."""
     return C.call_hour_weekday_matrix(load_calls(spark, data_dir))

@@ -38,6 +38,7 @@ def collapse_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deal_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, active, lost, real and formal paid with shares; mean and total real payment."""
     return D.deal_kpis(deals_of(spark, data_dir))
 
 
@@ -53,48 +54,67 @@ def filtered_deal_kpis(spark: SparkSession, data_dir: str, start: str = "2024-01
 
 
 def deals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-trial, non-demo deals per creation month (NULL month kept)."""
     return D.deals_by_month(deals_of(spark, data_dir))
 
 
 def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awareness, Consideration, Lost and Conversion with shares of the first and previous step."""
     return D.funnel(deals_of(spark, data_dir))
 
 
 def top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most frequent lead sources of non-trial, non-demo deals, ranked."""
     return D.top_sources(deals_of(spark, data_dir))
 
 
 def manager_deal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager over export rows: rows, real wins, losses, mean response hours and amount, win
+    rate.
+    """
     return D.manager_deal_performance(load_deal_rows(spark, data_dir))
 
 
 def manager_deal_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """manager_deal_performance ranked by win rate (NULLs last, ties by name)."""
     return D.manager_deal_leaderboard(load_deal_rows(spark, data_dir))
 
 
 def manager_deal_performance_by_deal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager over collapsed deals: deals, wins, losses, mean response and amount, win rate.
+    """
     return D.manager_deal_performance_by_deal(deals_of(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real paid deals, revenue and mean payment per creation month."""
     return D.monthly_revenue(deals_of(spark, data_dir))
 
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts with two or more real paid deals: count, revenue, products, first and last
+    purchase.
+    """
     return D.repeat_buyers(deals_of(spark, data_dir))
 
 
 def response_time_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: deals, response-time coverage and mean, share answered within 2 h, win shares of
+    fast and slow leads.
+    """
     return D.response_time_by_source(deals_of(spark, data_dir))
 
 
 def source_month_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, real paid deals, revenue and conversion per source and creation month."""
     return D.source_month_conversion(deals_of(spark, data_dir))
 
 
 def source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel steps and conversion share per lead source."""
     return D.source_funnel(deals_of(spark, data_dir))
 
 
 def manager_response_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers ranked by share of leads answered within 2 hours, with win rate."""
     return D.manager_response_leaderboard(deals_of(spark, data_dir))

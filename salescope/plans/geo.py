@@ -17,6 +17,7 @@ def load_geo_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cities, deals, successes, revenue and conversion over all rows."""
     return G.geo_kpis(load_geo(spark, data_dir))
 
 
@@ -29,10 +30,12 @@ def geo_filtered_kpis(spark: SparkSession, data_dir: str, country: str | None =
 
 
 def geo_center(spark: SparkSession, data_dir: str, country: str = "Germany") -> DataFrame:
+    """Unweighted mean coordinates of one country's rows (the map centre)."""
     return G.geo_center(G.filter_geo(load_geo(spark, data_dir), country=country))
 
 
 def cap_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Above 500 rows, only the rows of the 500 cities with most deals; else all rows."""
     return G.cap_top_cities(load_geo(spark, data_dir)).select(
         "city", "country", "lat", "lng", "created_month", "language_level", "top_source",
         "deal_count", "success_count", "avg_amount", "revenue", "success_rate")
@@ -41,21 +44,26 @@ def cap_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_points(spark: SparkSession, data_dir: str, country: str | None = "Germany",
                level: str | None = None, source: str | None = None,
                month: str | None = None) -> DataFrame:
+    """Capped map points of one country with marker sizes (static mode)."""
     geo = G.filter_geo(load_geo(spark, data_dir), country, level, source, month, "static")
     return G.geo_points(G.cap_top_cities(geo), "static")
 
 
 def geo_animation_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capped map points of all countries, one frame per month, with marker sizes."""
     return G.animation_frames(G.cap_top_cities(load_geo(spark, data_dir)))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geography KPIs per country name."""
     return G.summary_by(load_geo(spark, data_dir), "country")
 
 
 def language_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geography KPIs per language level."""
     return G.summary_by(load_geo(spark, data_dir), "language_level")
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 cities with most deals, with successes, revenue and conversion."""
     return G.top_cities(load_geo(spark, data_dir))

@@ -41,30 +41,37 @@ def select_rows(rows: DataFrame, source: str | None = None, campaign: str | None
 
 
 def frames(spark: SparkSession, data_dir: str) -> MarketingFrames:
+    """The marketing frames of the whole export."""
     return MarketingFrames(load_deal_rows(spark, data_dir))
 
 
 def campaign_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend layer: mean spend, summed impressions and clicks per month, source and campaign."""
     return frames(spark, data_dir).spend
 
 
 def paid_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid layer: per paid deal its first attributes and summed payment."""
     return frames(spark, data_dir).paid
 
 
 def campaign_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, distinct buyers and deals per campaign month."""
     return M.campaign_month_sales(frames(spark, data_dir).paid)
 
 
 def product_paid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, distinct buyers and deals per product of paid deals."""
     return M.product_paid_totals(frames(spark, data_dir).paid)
 
 
 def effective_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend of campaign months that produced a paid deal, and all spend."""
     return frames(spark, data_dir).effective
 
 
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit economics with order-value-dependent cost of goods, charged with effective spend."""
     return frames(spark, data_dir).units
 
 
@@ -78,58 +85,71 @@ def filtered_unit_economics(spark: SparkSession, data_dir: str,
                             source: str | None = "Social Ads", start: str | None = "2024-01",
                             end: str | None = "2024-12", campaign: str | None = None,
                             education_type: str | None = None) -> DataFrame:
+    """Unit economics of one source and period, filters applied to export rows first."""
     rows = select_rows(load_deal_rows(spark, data_dir), source, campaign, education_type,
                        start, end)
     return MarketingFrames(rows).units
 
 
 def per_customer_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-buyer waterfall: revenue, cost of goods, acquisition cost, margin."""
     return M.per_customer_breakdown(frames(spark, data_dir).units)
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product of real paid deals: customers, transactions, revenue, mean transaction."""
     return frames(spark, data_dir).sales
 
 
 def product_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of real paid deals per product, source and campaign."""
     return frames(spark, data_dir).pairs
 
 
 def campaign_first_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First recorded spend of each source and campaign."""
     return frames(spark, data_dir).first_spend
 
 
 def product_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the first spend of every campaign that sold it."""
     return frames(spark, data_dir).product_spend
 
 
 def allocate_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective spend spread over products by campaign weights (revenue share without weights)."""
     return frames(spark, data_dir).allocation
 
 
 def product_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product unit economics, efficiency class and ROI rank."""
     return frames(spark, data_dir).economics
 
 
 def top_products_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8 products with the most allocated spend, ranked."""
     return M.top_products_by_spend(frames(spark, data_dir).allocation)
 
 
 def budget_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of effective spend and of total revenue."""
     f = frames(spark, data_dir)
     return M.budget_revenue_share(f.economics, f.effective, f.units)
 
 
 def product_ratio_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's LTV/CAC scaled to a marker size between 30 and 90."""
     econ = frames(spark, data_dir).economics.select("product", "ltv_cac")
     return M.minmax_scale(econ, "ltv_cac")
 
 
 def campaign_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend against paid revenue with ROAS for every campaign month."""
     f = frames(spark, data_dir)
     return M.campaign_month_return(f.spend, M.campaign_month_sales(f.paid))
 
 
 def source_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, revenue, deals and ROAS per spend month and source."""
     f = frames(spark, data_dir)
     return M.source_month_return(f.spend, M.campaign_month_sales(f.paid))

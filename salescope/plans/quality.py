@@ -10,6 +10,7 @@ from salescope.sources.tables import write_and_read
 
 
 def deal_rows_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export column: rows, NULLs, distinct values and unreadable text."""
     return Q.deal_rows_profile(read_deal_rows(spark, data_dir))
 
 
@@ -26,4 +27,5 @@ def quarantine_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call ids exported more than once, with copies and whether they are identical."""
     return Q.call_duplicates(read_calls(spark, data_dir))

@@ -74,6 +74,7 @@ def deals_sections(rows: DataFrame, manager: str | None = None, stage: str | Non
 
 
 def deals_long(s: dict[str, DataFrame]) -> DataFrame:
+    """Stack the deal report sections as (section, key, metric, value)."""
     return _union([
         long_rows(s["kpis"], "kpis", F.lit("all"), s["kpis"].columns),
         long_rows(s["by_month"], "by_month", "created_month", ["deals"]),
@@ -107,6 +108,7 @@ def calls_sections(calls: DataFrame, manager: str | None = None, call_type: str
 
 
 def calls_long(s: dict[str, DataFrame], time_mode: str = "month") -> DataFrame:
+    """Stack the call report sections as (section, key, metric, value)."""
     trend = (long_rows(s["trend"], "by_month", "call_month", ["calls"]) if time_mode == "month"
              else long_rows(s["trend"], "by_weekday", "call_weekday", ["calls"]))
     return _union([
@@ -137,6 +139,7 @@ def marketing_sections(rows: DataFrame, source: str | None = None,
 
 
 def marketing_long(s: dict[str, DataFrame]) -> DataFrame:
+    """Stack the marketing report sections as (section, key, metric, value)."""
     return _union([
         long_rows(s["kpis"], "kpis", F.lit("all"), M.UNIT_COLUMNS + ["effective_spend"]),
         long_rows(s["breakdown"], "breakdown", "item", ["value"]),
@@ -165,6 +168,7 @@ def geo_sections(geo: DataFrame, country: str | None = "Germany", level: str | N
 
 
 def geo_long(s: dict[str, DataFrame]) -> DataFrame:
+    """Stack the geography KPIs and map centre as (section, key, metric, value)."""
     return _union([
         long_rows(s["kpis"], "kpis", F.lit("all"),
                   ["cities", "deals", "successes", "revenue", "conversion_pct"]),
@@ -181,6 +185,7 @@ def _write_report(spark: SparkSession, long: DataFrame, path: str) -> DataFrame:
 
 
 def deals_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
+    """The deal report for a selection, written partitioned by section."""
     root = output_root(spark, data_dir, "reports")
     rows = curate_deal_rows(read_deal_rows(spark, data_dir))
     s = deals_sections(rows, deals_path=f"{root}/deals_selected_deals", **selection)
@@ -189,6 +194,7 @@ def deals_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
 
 def calls_report(spark: SparkSession, data_dir: str, time_mode: str = "month",
                  **selection) -> DataFrame:
+    """The call report for a selection (month or weekday trend), written by section."""
     root = output_root(spark, data_dir, "reports")
     calls = curate_calls(read_calls(spark, data_dir))
     s = calls_sections(calls, time_mode=time_mode, **selection)
@@ -196,6 +202,7 @@ def calls_report(spark: SparkSession, data_dir: str, time_mode: str = "month",
 
 
 def marketing_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
+    """The marketing report for a selection, written partitioned by section."""
     root = output_root(spark, data_dir, "reports")
     rows = curate_deal_rows(read_deal_rows(spark, data_dir))
     s = marketing_sections(rows, deals_path=f"{root}/marketing_selected_deals", **selection)
@@ -203,6 +210,7 @@ def marketing_report(spark: SparkSession, data_dir: str, **selection) -> DataFra
 
 
 def geo_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
+    """The geography report for a selection; map points are written beside it."""
     root = output_root(spark, data_dir, "reports")
     geo = curate_geo(read_geo(spark, data_dir))
     s = geo_sections(geo, **selection)
