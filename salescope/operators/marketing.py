@@ -41,14 +41,21 @@ def campaign_month_spend(rows: DataFrame) -> DataFrame:
         F.avg("spend").alias("spend")))
 
 
-def paid_deals(rows: DataFrame) -> DataFrame:
+def paid_deals(rows: DataFrame, amount_agg: str = "sum") -> DataFrame:
     """Per deal with Payment Done rows of a positive amount: first attributes of
-    those rows and their summed amount (repeated rows add up)."""
+    those rows and their amount.
+
+    ``amount_agg="sum"`` (the report's definition) adds the amount of every
+    such row, so a payment repeated on fanned-out rows counts each time;
+    ``"max"`` takes the largest amount instead, undoing that repetition.
+    """
+    if amount_agg not in ("sum", "max"):
+        raise ValueError(f"amount_agg must be 'sum' or 'max', not {amount_agg!r}")
     paid_rows = rows.filter(F.coalesce((F.col("stage") == PAYMENT_DONE)
                                        & (F.col("amount_paid") > 0), F.lit(False)))
+    amount = F.sum("amount_paid") if amount_agg == "sum" else F.max("amount_paid")
     return paid_rows.groupBy("deal_id").agg(
-        *[first_non_null(c).alias(c) for c in PAID_ATTRIBUTES],
-        F.sum("amount_paid").alias("paid"))
+        *[first_non_null(c).alias(c) for c in PAID_ATTRIBUTES], amount.alias("paid"))
 
 
 def campaign_month_sales(paid: DataFrame) -> DataFrame:

@@ -65,6 +65,8 @@ def test_spend_and_paid_layers(rows):
                                    ("2024-02", "S1", "A"): 60, ("2024-02", "S2", "B"): 100})
     paid = {r.deal_id: r.paid for r in M.paid_deals(rows).collect()}
     assert paid == {1: 1000, 2: 6000, 4: 9, 5: 200, 7: 500}
+    once = {r.deal_id: r.paid for r in M.paid_deals(rows, amount_agg="max").collect()}
+    assert once == {1: 1000, 2: 3000, 4: 9, 5: 200, 7: 500}
     eff = one(M.effective_spend(M.campaign_month_spend(rows), M.paid_deals(rows)))
     assert eff["effective_spend"] == pytest.approx(300)
     assert eff["total_spend"] == pytest.approx(860)
