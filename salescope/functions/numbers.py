@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, point and exponent, surrounded by
-# optional white space; group 1 is the number itself.
-NUMBER_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# Characters a decimal number text may contain: digits, sign, point, exponent
+# mark and surrounding white space.
+NUMBER_CHARS = "0123456789.+-eE \t\n\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,9 +17,15 @@ def _col(c: Column | str) -> Column:
 
 
 def number_or_null_text(text: Column | str) -> Column:
-    """Text read as a finite double; NULL for junk, empty or non-finite text."""
-    token = F.regexp_extract(_col(text), NUMBER_TEXT, 1)
-    value = F.when(token != "", token.try_cast("double"))
+    """Text read as a finite double; NULL for junk, empty or non-finite text.
+
+    Accepted: optional sign, digits with an optional point, optional exponent,
+    optionally padded by white space. Restricting the characters first keeps
+    forms a plain cast would accept (``Infinity``, ``NaN``, ``1d``, hex) out,
+    and is cheaper than a regular expression; the cast checks the structure.
+    """
+    t = _col(text)
+    value = F.when(F.translate(t, NUMBER_CHARS, "") == "", t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
