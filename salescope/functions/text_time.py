@@ -16,11 +16,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_timestamp_text(text: Column | str) -> Column:
-    """Timestamp text as ``timestamp_ntz``; other forms or impossible dates give NULL."""
+    """Timestamp text as ``timestamp_ntz``; other forms or impossible dates give NULL.
+
+    The pattern fixes the form; the cast rejects impossible dates (month 13,
+    31 February) and times.
+    """
     t = _col(text)
-    day = F.regexp_extract(t, TIMESTAMP_TEXT, 1)
-    clock = F.regexp_extract(t, TIMESTAMP_TEXT, 2)
-    return F.when(day != "", F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"))
+    clean = F.translate(F.btrim(t, F.lit(" \t\n\r")), "T", " ")
+    return F.when(t.rlike(TIMESTAMP_TEXT), clean.try_cast("timestamp_ntz"))
 
 
 def month_text(ts: Column | str) -> Column:
