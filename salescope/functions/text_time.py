@@ -42,14 +42,19 @@ def is_duration_text(text: Column | str) -> Column:
 
 
 def duration_text_hours(text: Column | str) -> Column:
-    """Duration text as fractional hours; anything unreadable gives NULL."""
+    """Duration text as fractional hours; anything unreadable gives NULL.
+
+    Once the pattern has matched, the parts sit at fixed places: the signed
+    day count before the first space and 'HH:MM:SS' (after an optional '+')
+    after the last one.
+    """
     t = _col(text)
-    parts = F.split(t, r" days \+?|:")
-    days = parts.getItem(0).try_cast("double")
-    hours = parts.getItem(1).try_cast("double")
-    minutes = parts.getItem(2).try_cast("double")
-    seconds = parts.getItem(3).try_cast("double")
-    total_seconds = days * 86400.0 + hours * 3600.0 + minutes * 60.0 + seconds
+    days = F.substring_index(t, " ", 1).try_cast("double")
+    clock = F.translate(F.substring_index(t, " ", -1), "+", "")
+    total_seconds = (days * 86400.0
+                     + F.substring(clock, 1, 2).try_cast("double") * 3600.0
+                     + F.substring(clock, 4, 2).try_cast("double") * 60.0
+                     + F.substring(clock, 7, 2).try_cast("double"))
     return F.when(is_duration_text(t), total_seconds / 3600.0)
 
 
