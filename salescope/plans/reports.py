@@ -245,12 +245,14 @@ def refresh_all_reports(spark: SparkSession, data_dir: str,
 
     # The default selection has no filter, so the deal table serves it as is.
     ds = {**_deal_sections_from(deals), "managers": D.manager_deal_leaderboard(rows)}
+    gs = geo_sections(geo)
+    write_and_read(spark, gs["points"], f"{root}/report_geo_points")
     reports = {
         "deals": _write_report(spark, deals_long(ds), f"{root}/report_deals"),
         "calls": _write_report(spark, calls_long(calls_sections(calls)), f"{root}/report_calls"),
         "marketing": _write_report(spark, marketing_long(marketing_sections_from(rows, deals)),
                                    f"{root}/report_marketing"),
-        "geo": _write_report(spark, geo_long(geo_sections(geo)), f"{root}/report_geo"),
+        "geo": _write_report(spark, geo_long(gs), f"{root}/report_geo"),
     }
     return _union([df.select(F.lit(name).alias("report"), *REPORT_COLUMNS)
                    for name, df in reports.items()])
