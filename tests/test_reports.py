@@ -53,3 +53,17 @@ def test_command_line_report(spark, capsys):
     assert main(["report", "calls", data_dir("sf0.001"), "--call-type", "Outbound",
                  "--start", "2024-01", "--end", "2024-06"]) == 0
     assert "report:" in capsys.readouterr().out
+
+
+def test_refresh_rows_equal_the_single_reports(spark):
+    d = data_dir("sf0.001")
+    all_rows = reports.refresh_all_reports(spark, d, "2030-01-02")
+    for name, job in (("deals", reports.deals_report), ("geo", reports.geo_report),
+                      ("calls", reports.calls_report)):
+        mine = sorted(map(tuple, all_rows.filter(F.col("report") == name)
+                          .drop("report").collect()), key=str)
+        single = sorted(map(tuple, job(spark, d).collect()), key=str)
+        assert len(mine) == len(single)
+        for a, b in zip(mine, single):
+            assert a[:3] == b[:3]
+            assert (a[3] is None and b[3] is None) or abs(a[3] - b[3]) <= 1e-9 * max(1, abs(b[3]))
