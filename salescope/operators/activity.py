@@ -46,17 +46,19 @@ def manager_scorecard(deals: DataFrame, calls: DataFrame) -> DataFrame:
         F.count_distinct("call_id").alias("distinct_calls"),
         F.count_if(_meaningful()).alias("meaningful")))
     j = deal_side.join(call_side, "manager", "full_outer")
+    # Rates are NULL on the side where the manager has no rows.
     return j.select(
         "manager",
         F.coalesce("deals", F.lit(0)).alias("deals"),
         F.coalesce("real_wins", F.lit(0)).alias("real_wins"),
-        F.try_divide(F.col("real_wins").cast("double"), F.col("deals")) * 100.0,
+        (F.try_divide(F.col("real_wins").cast("double"), F.col("deals")) * 100.0)
+        .alias("win_rate"),
         F.coalesce("calls", F.lit(0)).alias("calls"),
         F.coalesce("distinct_calls", F.lit(0)).alias("distinct_calls"),
-        F.try_divide(F.col("meaningful").cast("double"), F.col("calls")) * 100.0,
-        F.try_divide(F.coalesce("distinct_calls", F.lit(0)).cast("double"), F.col("deals")),
-    ).toDF("manager", "deals", "real_wins", "win_rate", "calls", "distinct_calls",
-           "meaningful_pct", "calls_per_deal")
+        (F.try_divide(F.col("meaningful").cast("double"), F.col("calls")) * 100.0)
+        .alias("meaningful_pct"),
+        F.try_divide(F.coalesce("distinct_calls", F.lit(0)).cast("double"), F.col("deals"))
+        .alias("calls_per_deal"))
 
 
 def manager_monthly_activity(deals: DataFrame, calls: DataFrame) -> DataFrame:

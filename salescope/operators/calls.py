@@ -6,7 +6,7 @@ parsed, calendar parts derived, repeats of a re-exported call kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import round_half_even
@@ -88,7 +88,6 @@ def calls_by_weekday(calls: DataFrame) -> DataFrame:
 
 def call_type_mix(calls: DataFrame) -> DataFrame:
     """Calls per type with its share of all typed calls."""
-    from pyspark.sql import Window
     counts = (calls.filter(F.col("call_type").isNotNull()).groupBy("call_type")
               .agg(F.count(F.lit(1)).alias("calls")))
     # The window runs over the handful of call types, not over calls.
