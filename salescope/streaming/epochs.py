@@ -47,9 +47,23 @@ def latest_per_key(spark: SparkSession, table_dir: str, key: list[str],
         .select(*[c for c in table.columns if c != EPOCH])
 
 
-def run_available(query_builder, checkpoint_dir: str):
-    """Start a query that processes all available input, then stops."""
-    query = query_builder.option("checkpointLocation", checkpoint_dir) \
-        .trigger(availableNow=True).start()
+def run_available(spark: SparkSession, query_builder, checkpoint_dir: str,
+                  state_partitions: int | None = None):
+    """Start a query that processes all available input, then stops.
+
+    Stateful operators keep the partition count they start with (it is stored
+    in the checkpoint, and adaptive execution does not change it). It defaults
+    to the cluster's parallelism (its total cores) rather than the batch
+    shuffle setting; the setting is applied only while the query starts.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint_dir) \
+            .trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return query

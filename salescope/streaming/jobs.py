@@ -51,7 +51,8 @@ def call_counts(calls: DataFrame) -> DataFrame:
 
 
 def stream_call_counts(spark: SparkSession, source_dir: str, table_dir: str,
-                       checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                       checkpoint_dir: str, files_per_batch: int = 1,
+                       state_partitions: int | None = None) -> DataFrame:
     """Run the call-count stream over all available files; return the table.
 
     Each micro-batch writes only the (month, manager) groups it changed; the
@@ -59,8 +60,8 @@ def stream_call_counts(spark: SparkSession, source_dir: str, table_dir: str,
     """
     _use_rocksdb(spark)
     counts = call_counts(_source(spark, source_dir, schemas.CALLS, files_per_batch))
-    run_available(counts.writeStream.outputMode("update")
-                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
+    run_available(spark, counts.writeStream.outputMode("update")
+                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir, state_partitions)
     return latest_per_key(spark, table_dir, ["call_month", "manager"], counts.schema)
 
 
@@ -79,12 +80,13 @@ def campaign_spend(rows: DataFrame) -> DataFrame:
 
 
 def stream_campaign_month_spend(spark: SparkSession, source_dir: str, table_dir: str,
-                                checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                                checkpoint_dir: str, files_per_batch: int = 1,
+                                state_partitions: int | None = None) -> DataFrame:
     """Run the spend-layer stream; each micro-batch writes the keys it changed."""
     _use_rocksdb(spark)
     layer = campaign_spend(_source(spark, source_dir, schemas.DEAL_ROWS, files_per_batch))
-    run_available(layer.writeStream.outputMode("update")
-                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
+    run_available(spark, layer.writeStream.outputMode("update")
+                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir, state_partitions)
     return latest_per_key(spark, table_dir, list(K), layer.schema)
 
 
@@ -116,12 +118,13 @@ def read_deal_state(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_deal_state(spark: SparkSession, source_dir: str, table_dir: str,
-                      checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint_dir: str, files_per_batch: int = 1,
+                      state_partitions: int | None = None) -> DataFrame:
     """Upsert each batch's changed deals into the deal table (update mode)."""
     _use_rocksdb(spark)
     state = deal_state(_source(spark, source_dir, schemas.DEAL_ROWS, files_per_batch))
-    run_available(state.writeStream.outputMode("update")
-                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
+    run_available(spark, state.writeStream.outputMode("update")
+                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir, state_partitions)
     return read_deal_state(spark, table_dir)
 
 
@@ -188,10 +191,11 @@ def late_stage_alerts(rows: DataFrame, quiet_days: float = 30.0,
 
 def stream_late_deal_alerts(spark: SparkSession, source_dir: str, table_dir: str,
                             checkpoint_dir: str, files_per_batch: int = 1,
-                            quiet_days: float = 30.0) -> DataFrame:
+                            quiet_days: float = 30.0,
+                            state_partitions: int | None = None) -> DataFrame:
     _use_rocksdb(spark)
     alerts = late_stage_alerts(_source(spark, source_dir, schemas.DEAL_ROWS, files_per_batch),
                                quiet_days)
-    run_available(alerts.writeStream.outputMode("append")
-                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir)
+    run_available(spark, alerts.writeStream.outputMode("append")
+                  .foreachBatch(epoch_writer(table_dir)), checkpoint_dir, state_partitions)
     return read_epochs(spark, table_dir, schemas.from_spec(ALERT_SCHEMA)).drop("epoch")
