@@ -24,7 +24,11 @@ def output_root(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
+    """Write ``df`` as a Parquet table; ``overwrite`` replaces the whole table,
+    including partitions the new data does not have."""
     writer = df.write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -115,9 +115,10 @@ def merge_batch(spark: SparkSession, table_dir: str, batch_rows: DataFrame,
                  .filter(F.col("bucket").isin(touched)).drop("version"))
         incoming = merge_states(state.unionByName(incoming)).withColumn("bucket", bucket)
     version = current + 1
+    # Static overwrite: a redone merge replaces the whole (unlogged) version.
     (incoming.repartition("bucket").sortWithinPartitions("deal_id")
-     .write.mode("overwrite").partitionBy("bucket")
-     .parquet(os.path.join(table_dir, f"version={version}")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("bucket").parquet(os.path.join(table_dir, f"version={version}")))
     entry = spark.createDataFrame(
         [(batch_id, version, touched,
           dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
@@ -155,7 +156,8 @@ def upsert_in_batches(spark: SparkSession, table_dir: str, raw_rows: DataFrame,
     staging = os.path.join(table_dir, "_staged_batches")
     rows = curate_deal_rows(raw_rows).withColumn(
         "batch", F.date_format("modified_time", fmt))
-    rows.write.mode("overwrite").partitionBy("batch").parquet(staging)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("batch").parquet(staging))
     staged = spark.read.parquet(staging)
     labels = sorted(r[0] for r in staged.select("batch").distinct().collect()
                     if r[0] is not None)
