@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, packing, repetition
+from . import classes, language, packing, quality, repetition
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -45,3 +45,21 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & repetition.passes()).alias("kept"),
         "repeat_share", "longest_repeat")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, data_dir)
+    network = quality.train(docs.where(fold(3) != 1), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.score(docs, network, keep=["doc_id"]).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a class-based model of six sevenths of them."""
+    docs = documents(spark, data_dir)
+    model = classes.train(docs.where(fold(7) != 2))
+    return classes.score(docs, model).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score", "perplexity")
