@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import classes, language, packing, quality, repetition
+from . import classes, language, packing, quality, repetition, substrings, suffixes
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -63,3 +63,17 @@ def text_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.score(docs, model).select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score", "perplexity")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier one has, as a checksum."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return substrings.remove_repeats(docs, single_spaces=True).select(
+        "doc_id", "n_words", "n_removed",
+        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings found anywhere else, as a checksum."""
+    return suffixes.remove_repeats(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
