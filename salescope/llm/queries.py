@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import classes, language, packing, quality, repetition, substrings, suffixes
+from . import classes, language, near, packing, quality, repetition, substrings, suffixes
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -77,3 +77,8 @@ def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 400-byte strings found anywhere else, as a checksum."""
     return suffixes.remove_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal documents that each one belongs to, named by its smallest id."""
+    return near.near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
