@@ -145,9 +145,10 @@ def verified_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
                     bucket_rows: int = 1000, bucket_shingles: int = 500_000) -> DataFrame:
-    """``row, doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``row, doc_id, n_shingles, component_id, component`` for every row of ``docs``.
 
-    Rows link when ``100 * intersection >= percent * union`` of their shingle
+    ``component`` is a number of the group that also tells apart unlinked rows
+    with a repeated id. Rows link when ``100 * intersection >= percent * union`` of their shingle
     sets; ``component_id`` is the smallest ``doc_id`` reachable by links.
     Texts without words, and NULL texts, link with nothing. A NULL id is never
     the smallest unless all are NULL.
@@ -175,9 +176,12 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
     texts = (docs.select(row_key().alias("row"), "text").join(lists, "row").dropDuplicates(["row"])
              .select("set", "text", F.explode("buckets").alias("bucket")).select("bucket.*", "set", "text")
              .repartition("leader", "one", "two").sortWithinPartitions("leader", "one", "two"))
-    roots = components(verified_links(texts, width, percent))
+    found = os.path.join(shared_dir(spark), f"near-links-{uuid.uuid4().hex}")
+    verified_links(texts, width, percent).write.parquet(found)
+    roots = components(spark.read.parquet(found))
     members = rows.where("n_shingles > 0").join(roots, rows["set"] == roots["node"], "left").select(
         "row", "doc_id", "n_shingles", F.coalesce("root", "set").alias("root"))
     least = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return members.join(least, "root").select("row", "doc_id", "n_shingles", "component_id").union(
-        rows.where("n_shingles = 0").select("row", "doc_id", "n_shingles", "doc_id"))
+    return members.join(least, "root").select(
+        "row", "doc_id", "n_shingles", "component_id", F.col("root").alias("component")).union(
+        rows.where("n_shingles = 0").select("row", "doc_id", "n_shingles", "doc_id", "row"))
