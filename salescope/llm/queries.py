@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import classes, language, near, packing, quality, repetition, substrings, suffixes
+from ..session import shared_dir
+from . import archive, benchmarks, classes, language, near, packing, quality, repetition, substrings, suffixes
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -82,3 +84,17 @@ def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal documents that each one belongs to, named by its smallest id."""
     return near.near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold an exact or edited copy of a benchmark item, and how close it is."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return benchmarks.contaminated(documents(spark, data_dir), items).select("doc_id", "item_id", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record reads after a round trip through WARC files."""
+    path = shared_dir(spark, f"archive-{uuid.uuid4().hex}")
+    archive.write(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    return archive.read(spark, path, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

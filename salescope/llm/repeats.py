@@ -129,74 +129,60 @@ def repeated_spans(docs: DataFrame, units: Units, earlier_only: bool, judge: Jud
     """
     keyed = docs.select(row_key().alias("row"), "doc_id", "text")
     found = find_stretches(keyed, units, common_hashes(keyed, units))
+    origin = F.struct("doc_id") if earlier_only else F.struct("doc_id", "row", "start")
     prints = found.groupBy("anchor", "print").agg(
-        F.min(F.struct("doc_id", "row", "start")).alias("first"), F.count("*").alias("copies"),
-        F.max("twice").alias("twice"))
+        F.min(origin).alias("first"), F.count("*").alias("copies"), F.max("twice").alias("inner"))
     variants = prints.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("copies").alias("most"),
-                                            F.max("twice").alias("any_twice"))
+                                            F.max("inner").alias("any_inner"))
     alone = (F.col("variants") == 1) & (F.col("most") == 1)
     if not earlier_only:
-        alone &= ~F.col("any_twice")
-    known = prints.join(variants.where(~alone), "anchor").select(
-        "anchor", "print", "first", "copies", "variants", F.col("twice").alias("inner"))
+        alone &= ~F.col("any_inner")
+    known = prints.join(variants.where(~alone), "anchor").drop("most", "any_inner")
     marked = found.join(known, ["anchor", "print"])
-    is_first = F.struct("doc_id", "row", "start") == F.col("first")
     if earlier_only:
         whole = F.col("doc_id") > F.col("first.doc_id")
         opened = ~whole & (F.col("variants") > 1)
     else:
         whole = F.col("copies") > 1
-        opened = (~whole | is_first) & ((F.col("variants") > 1) | F.col("inner"))
-    marked = marked.select(
-        "row", "anchor", "start", "size", whole.alias("whole"), opened.alias("opened"),
-        F.ceil(F.col("variants") / BUCKET_PRINTS).cast("int").alias("parts")).where("whole or opened")
-    # One list per text; whole repeats and those still open travel together.
-    lists = marked.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "size", "whole", "opened",
-                                                              "parts")).alias("runs"))
-    packed = pack_stretches(keyed.join(lists, "row"), units)
-    settled = packed.where("part < 0").select("row", "start", F.col("size").alias("end"))
-    waiting = (packed.where("part >= 0").repartition("anchor", "part")
+        opened = (~whole | (origin == F.col("first"))) & ((F.col("variants") > 1) | F.col("inner"))
+    settled = marked.where(whole).select(
+        "row", F.col("start").alias("begin"), (F.col("start") + F.col("size") - 1 + units.width).alias("end"))
+    parts = F.ceil(F.col("variants") / BUCKET_PRINTS).cast("int").alias("parts")
+    lists = (marked.where(opened).select("row", F.struct("anchor", "start", "size", parts).alias("run"))
+             .groupBy("row").agg(F.collect_list("run").alias("runs")))
+    waiting = (pack_stretches(keyed.join(lists, "row"), units).repartition("anchor", "part")
                .sortWithinPartitions("anchor", "part"))
-    return settled.select("row", F.col("start").alias("begin"), "end").union(
-        judge_buckets(waiting, units, judge))
+    return settled.union(judge_buckets(waiting, units, judge))
 
 
 def pack_stretches(texts: DataFrame, units: Units) -> DataFrame:
-    """Cut the opened stretches out of their texts, one copy for each part of their bucket.
-
-    Part -1 marks spans that are repeated as a whole; they carry no content.
-    """
+    """Cut the opened stretches out of their texts, one copy for each part of their bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             values, begins, ends, first = units.split(data, offsets)
             runs = rows.column(3)
             owner = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
-            fields = {field.name: column.to_numpy(zero_copy_only=False)
-                      for field, column in zip(runs.type.value_type, runs.flatten().flatten(), strict=True)}
-            start, size = fields["start"].astype(np.int64), fields["size"].astype(np.int64)
-            done = np.flatnonzero(fields["whole"])
-            parts = [(done, np.full(len(done), -1))]
-            simple = np.flatnonzero(fields["opened"] & (fields["parts"] == 1))
-            parts.append((simple, np.zeros(len(simple), np.int64)))
-            wide = np.flatnonzero(fields["opened"] & (fields["parts"] > 1))
+            anchor, start, size, parts = (column.to_numpy().astype(np.int64)
+                                          for column in runs.flatten().flatten())
+            which, part = np.arange(len(parts)), np.zeros(len(parts), np.int64)
+            wide = np.flatnonzero(parts > 1)
             if len(wide):
                 hashes = window_hashes(values, units.width)
-                for k in wide:
-                    own = hashes[first[owner[k]] + start[k]:][:size[k]]
-                    use = np.unique(own % np.uint64(fields["parts"][k])).astype(np.int64)
-                    parts.append((np.full(len(use), k), use))
-            which, part = (np.concatenate(own) for own in zip(*parts, strict=True))
+                used = [np.unique(hashes[first[owner[k]] + start[k]:][:size[k]] % np.uint64(parts[k]))
+                        for k in wide]
+                single = np.flatnonzero(parts == 1)
+                which = np.concatenate((single, np.repeat(wide, [len(own) for own in used])))
+                part = np.concatenate((part[single], *used)).astype(np.int64)
             left = first[owner[which]] + start[which]
             right = left + size[which] - 1 + units.width
-            lengths = np.where(part < 0, 0, ends[right - 1] - begins[left])
-            content = strings(data[ranges(begins[left], lengths)], np.cumsum(lengths))
-            last = np.where(part < 0, start[which] + size[which] - 1 + units.width, size[which])
+            lengths = ends[right - 1] - begins[left]
+            text = pa.array(owner[which])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(fields["anchor"][which]), pa.array(part.astype(np.int32)),
-                 pa.array(fields["parts"][which]), rows.column(0).take(pa.array(owner[which])),
-                 rows.column(1).take(pa.array(owner[which])), pa.array(start[which].astype(np.int32)),
-                 pa.array(last.astype(np.int32)), content],
+                [pa.array(anchor[which]), pa.array(part.astype(np.int32)),
+                 pa.array(parts[which].astype(np.int32)), rows.column(0).take(text), rows.column(1).take(text),
+                 pa.array(start[which].astype(np.int32)), pa.array(size[which].astype(np.int32)),
+                 strings(data[ranges(begins[left], lengths)], np.cumsum(lengths))],
                 names=["anchor", "part", "parts", "row", "doc_id", "start", "size", "content"])
 
     return texts.select("row", F.coalesce("doc_id", F.lit(NO_ID)), "text", "runs").mapInArrow(
