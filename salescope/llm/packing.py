@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,7 @@ class WordTokenizer:
     go through the full tokenizer.
     """
 
-    def __init__(self, model: str, limit: int = 400_000):
+    def __init__(self, model: str, limit: int = 800_000):
         self.full = Tokenizer.from_str(model)
         self.bare = Tokenizer.from_str(model)
         self.bare.normalizer = normalizers.Sequence([])
@@ -84,6 +85,12 @@ class WordTokenizer:
             self.words[word] = np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(model: str) -> WordTokenizer:
+    """One tokenizer a process, so that tasks after the first find known words in its memory."""
+    return WordTokenizer(model)
+
+
 def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]:
     """Indexes of the cuts that minimise padding plus penalties.
 
@@ -188,7 +195,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
     model = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(model.value)
+        tokenizer = tokenizer_of(model.value)
         packer = Packer(window, sentence_penalty, inside_penalty, grain,
                         TaskContext.get().partitionId() << 40)
         for rows, data, offsets in blocks(batches):
