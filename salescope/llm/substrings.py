@@ -68,13 +68,13 @@ def keep_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends:
     space after it."""
     if not len(data):
         return data, offsets[1:]
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     if single_spaces:
         keep = ~SPACE[data]
-        keep[ends[ends < len(data)]] = True
+        keep[ends[ends < offsets[owner + 1]]] = True
         data = np.where(SPACE[data], np.uint8(32), data)
     else:
         keep = np.ones(len(data), bool)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     follows = np.append(starts[1:], len(data))[:len(starts)]
     follows = np.minimum(follows, offsets[owner + 1])
     steps = np.zeros(len(data) + 1, np.int64)
