@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.functions import round_half_even
 from salescope.operators.ranking import top_k
 
 # The map shows at most this many cities once the selection has more rows.
@@ -103,7 +104,7 @@ def point_label(month: str | None = None):
     is chosen. Numbers are formatted as text, never in exponent notation.
     """
     period = F.col("created_month") if month is not None else F.lit(ALL_MONTHS)
-    rate = F.format_string("%.1f%%", F.col("success_rate"))
+    rate = F.format_string("%.1f%%", round_half_even(F.col("success_rate"), 1))
     revenue = F.concat(F.lit("€"), F.format_number(F.coalesce("revenue", F.lit(0.0)), 0))
 
     def part(name, value):

@@ -9,9 +9,13 @@ Spark plans as a bounded ``TakeOrderedAndProject`` per partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.session import shared_dir
+
 
 def _order(metric: str, key: str, ascending: bool) -> list[Column]:
     m = F.col(metric).asc_nulls_last() if ascending else F.col(metric).desc_nulls_last()
@@ -28,12 +32,13 @@ def positions(df: DataFrame, order: list[Column], groups: list[str] | None = Non
     """
     groups = groups or []
     keys = [F.col(g) for g in groups] + order
-    # Without an explicit count, adaptive execution may merge adjacent ranges of
-    # a small input; merged partitions stay in range order, which is all the
-    # numbering needs.
     ranged = (df.repartitionByRange(partitions, *keys) if partitions
               else df.repartitionByRange(*keys))
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    # The ranges depend on a sample and on how partitions merge at run time, so
+    # they are written once and both uses below read the same range numbers.
+    path = shared_dir(df.sparkSession, "ranked", uuid.uuid4().hex)
+    ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
     numbered = ranged.withColumn("_local", local)
     counts = numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))

@@ -10,6 +10,7 @@ so the widest shuffle of a report runs once however many sections use it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,9 +185,15 @@ def _write_report(spark: SparkSession, long: DataFrame, path: str) -> DataFrame:
                           partition_by=["section"]).select(*REPORT_COLUMNS)
 
 
+def _selection_name(**selection) -> str:
+    """A folder name for a selection, so that reports of two selections can coexist."""
+    chosen = sorted((name, str(value)) for name, value in selection.items() if value is not None)
+    return hashlib.sha256(repr(chosen).encode()).hexdigest()[:16]
+
+
 def deals_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The deal report for a selection, written partitioned by section."""
-    root = output_root(spark, data_dir, "reports")
+    root = output_root(spark, data_dir, "reports", _selection_name(**selection))
     rows = curate_deal_rows(read_deal_rows(spark, data_dir))
     s = deals_sections(rows, deals_path=f"{root}/deals_selected_deals", **selection)
     return _write_report(spark, deals_long(s), f"{root}/deals")
@@ -195,7 +202,7 @@ def deals_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
 def calls_report(spark: SparkSession, data_dir: str, time_mode: str = "month",
                  **selection) -> DataFrame:
     """The call report for a selection (month or weekday trend), written by section."""
-    root = output_root(spark, data_dir, "reports")
+    root = output_root(spark, data_dir, "reports", _selection_name(time_mode=time_mode, **selection))
     calls = curate_calls(read_calls(spark, data_dir))
     s = calls_sections(calls, time_mode=time_mode, **selection)
     return _write_report(spark, calls_long(s, time_mode), f"{root}/calls")
@@ -203,7 +210,7 @@ def calls_report(spark: SparkSession, data_dir: str, time_mode: str = "month",
 
 def marketing_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The marketing report for a selection, written partitioned by section."""
-    root = output_root(spark, data_dir, "reports")
+    root = output_root(spark, data_dir, "reports", _selection_name(**selection))
     rows = curate_deal_rows(read_deal_rows(spark, data_dir))
     s = marketing_sections(rows, deals_path=f"{root}/marketing_selected_deals", **selection)
     return _write_report(spark, marketing_long(s), f"{root}/marketing")
@@ -211,7 +218,7 @@ def marketing_report(spark: SparkSession, data_dir: str, **selection) -> DataFra
 
 def geo_report(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The geography report for a selection; map points are written beside it."""
-    root = output_root(spark, data_dir, "reports")
+    root = output_root(spark, data_dir, "reports", _selection_name(**selection))
     geo = curate_geo(read_geo(spark, data_dir))
     s = geo_sections(geo, **selection)
     write_and_read(spark, s["points"], f"{root}/geo_points")

@@ -27,6 +27,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.session import path_exists
 from salescope.operators.deals import LOST, PAYMENT_DONE, is_real_sale
 from salescope.sources import curate_deal_rows
 
@@ -67,7 +68,7 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = os.path.join(table_dir, LOG)
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 
@@ -149,21 +150,23 @@ def upsert_in_batches(spark: SparkSession, table_dir: str, raw_rows: DataFrame,
 
     ``batch_of`` is ``month`` or ``day`` of modified_time. The rows are first
     staged once, partitioned by batch (as separate daily exports would
-    arrive), so each merge reads only its own batch; only the list of batch
-    labels reaches the driver.
+    arrive), so each merge reads only its own batch; only the list of batches
+    with their row counts reaches the driver. Rows without modified_time form
+    a batch of their own.
     """
     fmt = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}[batch_of]
     staging = os.path.join(table_dir, "_staged_batches")
     rows = curate_deal_rows(raw_rows).withColumn(
-        "batch", F.date_format("modified_time", fmt))
+        "batch", F.coalesce(F.date_format("modified_time", fmt), F.lit("undated")))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch").parquet(staging))
     staged = spark.read.parquet(staging)
-    labels = sorted(r[0] for r in staged.select("batch").distinct().collect()
-                    if r[0] is not None)
+    batches = staged.groupBy("batch").agg(F.count("*").alias("n"), F.max("row_seq").alias("last")).collect()
     merged = merged_versions(spark, table_dir)
-    for label in labels:
-        if label not in merged:
-            merge_batch(spark, table_dir, staged.filter(F.col("batch") == label).drop("batch"),
-                        label, deals_per_bucket, merged)
+    for batch in sorted(batches, key=lambda r: r.batch):
+        # Merging rows again is harmless, so a period that has grown is merged anew.
+        name = f"{batch.batch}:{batch.n}:{batch.last}"
+        if name not in merged:
+            merge_batch(spark, table_dir, staged.filter(F.col("batch") == batch.batch).drop("batch"),
+                        name, deals_per_bucket, merged)
     return read_deal_table(spark, table_dir)

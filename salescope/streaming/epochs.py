@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
+from salescope.session import path_exists
 
 
 def epoch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
@@ -30,7 +30,7 @@ def read_epochs(spark: SparkSession, table_dir: str, schema: StructType) -> Data
     """All epochs of a result table, read with the stream's schema; a stream
     that has not written yet gives an empty table."""
     full = StructType([*schema.fields, StructField(EPOCH, LongType(), True)])
-    if not os.path.exists(table_dir) and "://" not in table_dir:
+    if not path_exists(spark, table_dir):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table_dir)
 

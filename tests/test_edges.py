@@ -197,6 +197,16 @@ def test_distributed_positions_match_a_window(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_ranking_keeps_every_row_of_a_large_table(spark):
+    from salescope.operators.ranking import rank_by
+    managers = spark.range(200_000).select(
+        F.concat(F.lit("manager "), F.col("id")).alias("manager"), (F.col("id") % 997).alias("share"))
+    ranked = rank_by(managers, "share", "manager")
+    got = ranked.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position"),
+                     F.countDistinct("manager")).first()
+    assert tuple(got) == (200_000, 200_000, 1, 200_000, 200_000)
+
+
 def test_sessions_match_brute_force(spark):
     """Gaps over 72 h split sessions; tiny time buckets force cross-bucket carries."""
     rng = random.Random(11)

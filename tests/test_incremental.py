@@ -22,6 +22,8 @@ EXPORTS = [
      (5, "2024-06-02 09:00:00", "B", None, None, None)],
 ]
 
+from tests.conftest import data_dir
+
 
 def fresh():
     return tempfile.mkdtemp(prefix="salescope-stream-")
@@ -93,3 +95,18 @@ def test_upsert_resumes_after_partial_run(spark):
     got = upsert_in_batches(spark, table, raw, deals_per_bucket=3)  # the resumed run
     want = D.collapse_deals(curate_deal_rows(raw)).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_month_that_grew_is_merged_again(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from salescope.operators.deals import collapse_deals
+    from salescope.sources import curate_deal_rows, read_deal_rows
+    from salescope.streaming.deal_table import upsert_in_batches
+    rows = read_deal_rows(spark, data_dir("sf0.001"))
+    table = f"file://{tmp_path}/deals"
+    upsert_in_batches(spark, table, rows.where(F.col("modified_time") < "2024-05-15"))
+    got = upsert_in_batches(spark, table, rows)
+    want = collapse_deals(curate_deal_rows(rows))
+    assert got.count() == want.count()
+    same = ["deal_id", "stage", "manager", "amount_paid"]
+    assert got.select(*same).exceptAll(want.select(*same)).count() == 0
