@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from collections.abc import Iterator
@@ -16,8 +17,8 @@ from .components import components
 from .repeats import row_key
 from .text import LOWER, blocks, mix, ranges, span_hashes, word_hashes, words
 
-BANDS, ROWS = 40, 5
-FACTORS = np.random.default_rng(5).integers(2**31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+ROWS = 5
+MISS_CHANCE = 1e-10
 GROUP = 64
 
 
@@ -40,28 +41,34 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     return hashes[fresh], np.searchsorted(owner[fresh], np.arange(len(offsets)))
 
 
-def sketch(docs: DataFrame, width: int) -> DataFrame:
+def band_count(percent: int) -> int:
+    """Bands that two sets of this similarity miss altogether with at most ``MISS_CHANCE``."""
+    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - (percent / 100) ** ROWS))
+
+
+def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row: its key, the size and a hash of its shingle set, and keys of its bands.
 
-    A band joins the least of ``ROWS`` reorderings of the shingles. Two sets of
-    similarity 0.85 miss each other in all bands with a chance below 1e-10.
+    A band joins the least of ``ROWS`` reorderings of the shingles.
     """
+    bands = band_count(percent)
+    factors = np.random.default_rng(5).integers(2**31, size=bands * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             hashes, first = shingles(data, offsets, width)
             size = np.diff(first)
             full = np.flatnonzero(size)
-            keys = np.zeros((len(full), BANDS), np.uint64)
+            keys = np.zeros((len(full), bands), np.uint64)
             whole = np.zeros(len(size), np.uint64)
             if len(full):
                 starts = first[:-1][full]
                 whole[full] = mix(np.add.reduceat(mix(hashes), starts) + size[full].astype(np.uint64))
                 high = (hashes >> np.uint64(32)).astype(np.uint32)
-                for k, factor in enumerate(FACTORS):
+                for k, factor in enumerate(factors):
                     least = np.minimum.reduceat(high * factor, starts)
                     keys[:, k // ROWS] = mix(keys[:, k // ROWS] + least + np.uint64(k + 1))
-            lists = np.concatenate(([0], np.cumsum(np.where(size > 0, BANDS, 0)))).astype(np.int32)
+            lists = np.concatenate(([0], np.cumsum(np.where(size > 0, bands, 0)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1), pa.array(size), pa.array(whole.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(lists), pa.array(keys.ravel().view(np.int64)))],
@@ -159,7 +166,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
     """
     spark = docs.sparkSession
     path = os.path.join(shared_dir(spark), f"shingle-sketches-{uuid.uuid4().hex}")
-    sketch(docs, width).write.parquet(path)
+    sketch(docs, width, percent).write.parquet(path)
     rows = spark.read.parquet(path)
     bands = rows.select("set", F.explode("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader <> last")

@@ -79,22 +79,22 @@ def test_repeated_bytes_match_brute_force(spark, docs):
           for r in suffixes.remove_repeats(docs).collect()], want)
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
+@pytest.mark.parametrize("width, percent, limit", [(4, 85, 1000), (4, 85, 3), (5, 80, 1000)])
+def test_near_duplicates_match_brute_force(spark, docs, width, percent, limit):
     data = rows()
     sets = []
     for _, text, *_ in data:
         words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))} if words else set())
     group = list(range(len(data)))
     for a in range(len(data)):
         for b in range(a):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
     least = {g: min((d[0] for d, h in zip(data, group) if h == g and d[0] is not None), default=None) for g in group}
     want = [(d[0], len(s), least[g]) for d, s, g in zip(data, sets, group)]
-    for limit in (1000, 3):
-        got = near.near_duplicates(docs, bucket_rows=limit)
-        same([(r.doc_id, r.n_shingles, r.component_id) for r in got.collect()], want)
+    got = near.near_duplicates(docs, width, percent, bucket_rows=limit)
+    same([(r.doc_id, r.n_shingles, r.component_id) for r in got.collect()], want)
 
 
 def test_components_of_a_long_chain(spark):
