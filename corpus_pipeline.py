@@ -31,8 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its five-word runs."""
     groups = near.near_duplicates(docs, width=5, percent=80)
-    kept = groups.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("least")).select(
-        F.col("least.row").alias("kept_row"))
+    kept = groups.where("row = first_row").select(F.col("row").alias("kept_row")).distinct()
     own = docs.select(row_key().alias("kept_row"), F.struct(*docs.columns).alias("own_columns"))
     return own.join(kept, "kept_row").dropDuplicates(["kept_row"]).select("own_columns.*")
 

@@ -152,10 +152,10 @@ def verified_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
                     bucket_rows: int = 1000, bucket_shingles: int = 500_000) -> DataFrame:
-    """``row, doc_id, n_shingles, component_id, component`` for every row of ``docs``.
+    """``row, doc_id, n_shingles, component_id, first_row`` for every row of ``docs``.
 
-    ``component`` is a number of the group that also tells apart unlinked rows
-    with a repeated id. Rows link when ``100 * intersection >= percent * union`` of their shingle
+    ``first_row`` is the key of the group's row with the smallest id, the one to
+    keep of each group. Rows link when ``100 * intersection >= percent * union`` of their shingle
     sets; ``component_id`` is the smallest ``doc_id`` reachable by links.
     Texts without words, and NULL texts, link with nothing. A NULL id is never
     the smallest unless all are NULL.
@@ -188,7 +188,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
     roots = components(spark.read.parquet(found))
     members = rows.where("n_shingles > 0").join(roots, rows["set"] == roots["node"], "left").select(
         "row", "doc_id", "n_shingles", F.coalesce("root", "set").alias("root"))
-    least = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named_first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    least = members.groupBy("root").agg(F.min(named_first).alias("least"))
     return members.join(least, "root").select(
-        "row", "doc_id", "n_shingles", "component_id", F.col("root").alias("component")).union(
+        "row", "doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("first_row")).union(
         rows.where("n_shingles = 0").select("row", "doc_id", "n_shingles", "doc_id", "row"))
