@@ -18,8 +18,8 @@ import sys
 from salescope.session import build_session
 
 REPORT_OPTIONS = {
-    "deals": ["manager", "stage", "source", "campaign", "start", "end"],
-    "calls": ["manager", "call_type", "mode", "start", "end", "time_mode"],
+    "deals": ["manager", "stage", "source", "campaign", "start", "end", "metric", "ascending"],
+    "calls": ["manager", "call_type", "mode", "start", "end", "time_mode", "ascending"],
     "marketing": ["source", "campaign", "education_type", "start", "end"],
     "geo": ["country", "level", "source", "month", "mode"],
 }
@@ -35,7 +35,12 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument("report", choices=sorted(REPORT_OPTIONS))
     rep.add_argument("data_dir")
     for option in sorted({o for opts in REPORT_OPTIONS.values() for o in opts}):
-        rep.add_argument(f"--{option.replace('_', '-')}", dest=option)
+        if option == "ascending":
+            rep.add_argument("--ascending", action="store_true", default=None,
+                             help="rank managers from the smallest value")
+        else:
+            rep.add_argument(f"--{option.replace('_', '-')}", dest=option)
+    rep.add_argument("--all-countries", action="store_true", help="the geo report of every country")
     up = sub.add_parser("upsert", help="merge the export into the deal table by batches")
     up.add_argument("data_dir")
     up.add_argument("--table", help="deal table folder (resumes when it exists)")
@@ -53,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         from salescope.plans import reports
         options = {k: getattr(args, k) for k in REPORT_OPTIONS[args.report]
                    if getattr(args, k) is not None}
+        if args.report == "geo" and args.all_countries:
+            options["country"] = None
         result = getattr(reports, f"{args.report}_report")(spark, args.data_dir, **options)
     else:
         from salescope.plans.incremental import upsert_deal_table

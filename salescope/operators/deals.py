@@ -303,3 +303,39 @@ def manager_response_leaderboard(deals: DataFrame, fast_hours: float = 2.0) -> D
         safe_pct("fast", "with_sla").alias("within_2h_pct"),
         (F.col("won") / F.col("deals") * 100.0).alias("win_rate"))
     return rank_by(board, "within_2h_pct", "manager")
+
+
+def manager_expected_wins(deals: DataFrame) -> DataFrame:
+    """Each manager's wins beside those that their mix of sources and products brings on average.
+
+    A deal's expected win is the share of won deals among all with its source
+    and product. Deals are counted per source, product and manager first, so no
+    busy source travels row by row.
+    """
+    cells = deals.groupBy("source", "product", "manager").agg(
+        F.count(F.lit(1)).alias("deals"), F.count_if("is_won").alias("wins"))
+    peers = cells.groupBy(F.col("source").alias("peer_source"), F.col("product").alias("peer_product")).agg(
+        (F.sum("wins") / F.sum("deals")).alias("chance"))
+    same = F.col("source").eqNullSafe(F.col("peer_source")) & F.col("product").eqNullSafe(F.col("peer_product"))
+    totals = (cells.where("manager IS NOT NULL").join(peers, same).groupBy("manager").agg(
+        F.sum("deals").alias("deals"), F.sum("wins").alias("wins"),
+        F.sum(F.col("deals") * F.col("chance")).alias("expected_wins")))
+    return totals.withColumn("ratio", F.try_divide(F.col("wins").cast("double"), F.col("expected_wins")))
+
+
+def open_deal_forecast(rows: DataFrame, deals: DataFrame) -> DataFrame:
+    """Offered and expected revenue of each manager's open deals.
+
+    A stage's chance is the share of won deals among the closed ones that had
+    it on any export row. Deals without a stage, or with one that no closed
+    deal had, take the share among all closed deals.
+    """
+    closed = deals.where(~F.col("is_active")).select("deal_id", F.col("is_won").cast("double").alias("won"))
+    passed = rows.where("stage IS NOT NULL").select("deal_id", "stage").distinct()
+    chances = passed.join(closed, "deal_id").groupBy("stage").agg(F.avg("won").alias("chance"))
+    usual = closed.agg(F.coalesce(F.avg("won"), F.lit(0.0))).scalar()
+    open_deals = deals.where("is_active").groupBy("manager", "stage").agg(
+        F.count(F.lit(1)).alias("deals"), F.sum("offer_total").alias("value"))
+    return open_deals.join(chances, "stage", "left").groupBy("manager").agg(
+        F.sum("deals").alias("open_deals"), F.sum("value").alias("open_value"),
+        F.sum(F.col("value") * F.coalesce("chance", usual)).alias("expected_revenue"))

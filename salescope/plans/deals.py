@@ -118,3 +118,14 @@ def source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_response_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers ranked by share of leads answered within 2 hours, with win rate."""
     return D.manager_response_leaderboard(deals_of(spark, data_dir))
+
+
+def manager_expected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers' wins beside what their mix of lead sources and products brings on average."""
+    return D.manager_expected_wins(deals_of(spark, data_dir))
+
+
+def open_deal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue to expect from each manager's open deals, by how often their stage led to a win."""
+    rows = load_deal_rows(spark, data_dir)
+    return D.open_deal_forecast(rows, D.collapse_deals(rows))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import deals as D
 from salescope.operators import marketing as M
 from salescope.operators.selection import filter_equals, filter_period
-from salescope.sources import load_deal_rows
+from salescope.sources import load_deal_rows, output_root
+from salescope.sources.tables import write_and_read
 
 
 class MarketingFrames:
@@ -45,6 +48,14 @@ def frames(spark: SparkSession, data_dir: str) -> MarketingFrames:
     return MarketingFrames(load_deal_rows(spark, data_dir))
 
 
+def product_frames(spark: SparkSession, data_dir: str) -> MarketingFrames:
+    """The same frames over a written deal table: the product jobs use the collapsed
+    deals in several branches, which would each collapse the export again."""
+    rows = load_deal_rows(spark, data_dir)
+    path = output_root(spark, data_dir, "product_deals", uuid.uuid4().hex)
+    return MarketingFrames(rows, write_and_read(spark, D.collapse_deals(rows), path))
+
+
 def campaign_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend layer: mean spend, summed impressions and clicks per month, source and campaign."""
     return frames(spark, data_dir).spend
@@ -118,28 +129,28 @@ def product_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective spend spread over products by campaign weights (revenue share without weights)."""
-    return frames(spark, data_dir).allocation
+    return product_frames(spark, data_dir).allocation
 
 
 def product_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product unit economics, efficiency class and ROI rank."""
-    return frames(spark, data_dir).economics
+    return product_frames(spark, data_dir).economics
 
 
 def top_products_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8 products with the most allocated spend, ranked."""
-    return M.top_products_by_spend(frames(spark, data_dir).allocation)
+    return M.top_products_by_spend(product_frames(spark, data_dir).allocation)
 
 
 def budget_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's share of effective spend and of total revenue."""
-    f = frames(spark, data_dir)
+    f = product_frames(spark, data_dir)
     return M.budget_revenue_share(f.economics, f.effective, f.units)
 
 
 def product_ratio_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's LTV/CAC scaled to a marker size between 30 and 90."""
-    econ = frames(spark, data_dir).economics.select("product", "ltv_cac")
+    econ = product_frames(spark, data_dir).economics.select("product", "ltv_cac")
     return M.minmax_scale(econ, "ltv_cac")
 
 

@@ -12,6 +12,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.session import shared_dir
 
@@ -25,7 +26,11 @@ def output_root(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table; ``overwrite`` replaces the whole table,
-    including partitions the new data does not have."""
+    including partitions the new data does not have. Rows of a partition are gathered
+    before the write, large partitions in several tasks, so the number of files does
+    not grow with the number of scan tasks."""
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(name) for name in partition_by])
     writer = df.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")

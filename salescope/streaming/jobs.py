@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,60 +134,53 @@ def stream_deal_state(spark: SparkSession, source_dir: str, table_dir: str,
 ALERT_SCHEMA = ("deal_id bigint, row_seq bigint, previous_stage string, new_stage string, "
                 "quiet_days double, modified_time timestamp_ntz")
 ALERT_STATE_SCHEMA = "stage string, row_seq long, modified_micros long"
+NEVER = -2**62
 
 
-def _alerts_for(quiet_days: float, ttl_days: float | None):
+def _alerts_for(quiet_days: float):
     quiet_us = quiet_days * 86_400e6
-    ttl_ms = int(ttl_days * 86_400e3) if ttl_days is not None else None
 
     def alerts(key, batches: Iterator[pd.DataFrame], state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            stage, seq, last_us = state.get
-        else:
-            stage, seq, last_us = None, None, None
-        rows = pd.concat(list(batches)).sort_values("row_seq")
-        out = []
-        for r in rows.itertuples(index=False):
-            now_us = int(r.modified_time.value // 1000)
-            if (isinstance(r.stage, str) and stage is not None and r.stage != stage
-                    and last_us is not None and now_us - last_us > quiet_us):
-                out.append((key[0], r.row_seq, stage, r.stage, (now_us - last_us) / 86_400e6,
-                            r.modified_time))
-            if isinstance(r.stage, str):
-                stage = r.stage
-            seq = r.row_seq
-            last_us = now_us if last_us is None else max(last_us, now_us)
-        state.update((stage, int(seq), int(last_us)))
-        if ttl_ms is not None:
-            # Expire ttl_days after the deal's last activity, never before the watermark.
-            state.setTimeoutTimestamp(max(last_us // 1000 + ttl_ms,
-                                          state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=["deal_id", "row_seq", "previous_stage", "new_stage",
-                                         "quiet_days", "modified_time"])
+        stage, _, last_us = state.get if state.exists else (None, None, NEVER)
+        rows = pd.concat(list(batches)).sort_values("row_seq", ignore_index=True)
+        now = rows["modified_time"].to_numpy("datetime64[us]").astype("int64")
+        # Each row's latest earlier activity and last known earlier stage.
+        active = np.maximum.accumulate(np.concatenate(([last_us], now)))
+        stages = pd.Series([stage, *rows["stage"]], dtype=object).ffill().to_numpy()
+        quiet = now - active[:-1]
+        changed = (rows["stage"].notna().to_numpy() & pd.notna(stages[:-1])
+                   & (stages[1:] != stages[:-1]) & (quiet > quiet_us))
+        known = stages[-1] if isinstance(stages[-1], str) else None
+        state.update((known, int(rows["row_seq"].iloc[-1]), int(active[-1])))
+        # Expire once the watermark has passed the deal's last activity.
+        state.setTimeoutTimestamp(max(int(active[-1]) // 1000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({
+            "deal_id": key[0], "row_seq": rows["row_seq"][changed], "previous_stage": stages[:-1][changed],
+            "new_stage": stages[1:][changed], "quiet_days": quiet[changed] / 86_400e6,
+            "modified_time": rows["modified_time"][changed]})
     return alerts
 
 
 def late_stage_alerts(rows: DataFrame, quiet_days: float = 30.0,
-                      watermark: str = "60 days", ttl_days: float | None = None) -> DataFrame:
+                      watermark: str = "1095 days") -> DataFrame:
     """Flag rows that change a deal's stage after ``quiet_days`` without activity.
 
     Per-deal state (last stage, last activity) lives in the state store, one
-    small entry per deal. By default every deal keeps its entry, so a deal
-    revived by a re-export years later is still flagged: no alert is lost.
-    With ``ttl_days`` the watermark on modified_time expires deals idle that
-    long, bounding the state at the price of missing later revivals.
+    small entry per deal. The watermark on modified_time bounds it: a deal idle
+    for that long before the newest row is forgotten, and a row that old comes
+    too late to count. Exports hold rows that are months old, so the default is
+    three years; a shorter one loses alerts.
     """
     # Watermarks run on TIMESTAMP; the event-time copy only drives state expiry.
     base = (rows.select("deal_id", "row_seq", "stage", "modified_time",
                         F.col("modified_time").cast("timestamp").alias("event_time"))
             .withWatermark("event_time", watermark))
-    timeout = (GroupStateTimeout.EventTimeTimeout if ttl_days is not None
-               else GroupStateTimeout.NoTimeout)
     return base.groupBy("deal_id").applyInPandasWithState(
-        _alerts_for(quiet_days, ttl_days), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", timeout)
+        _alerts_for(quiet_days), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def stream_late_deal_alerts(spark: SparkSession, source_dir: str, table_dir: str,
