@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 def call_volume_forecast(calls: DataFrame, horizon_days: int = 28,
                          history_weeks: int = 8) -> DataFrame:
     dated = (calls.filter(F.col("call_start").isNotNull() & F.col("manager").isNotNull())
+             .dropDuplicates(["call_id"])
              .select("manager", F.to_date("call_start").alias("day")))
     last = dated.select(F.max("day")).scalar()
     recent = (dated.filter(F.col("day") >= F.date_sub(last, history_weeks * 7 - 1))

@@ -10,7 +10,7 @@ values gathered in one place, and stored sketches can be unioned later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the HLL sketch's register count: relative standard error about
@@ -20,20 +20,23 @@ LG_CONFIG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(column: str, lg_k: int = LG_CONFIG_K):
-    """Estimated number of distinct non-NULL values of ``column``."""
+def approx_distinct(column: Column | str, lg_k: int = LG_CONFIG_K) -> Column:
+    """Estimated number of distinct non-NULL values of ``column``.
+
+    The sketch skips empty text, so text that can be empty comes with a prefix.
+    """
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
 
 
 def approx_distinct_contacts_by_month(rows: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:
     return (rows.filter(F.col("created_month").isNotNull()).groupBy("created_month")
-            .agg(approx_distinct("contact", lg_k).alias("contacts")))
+            .agg(approx_distinct(F.concat(F.lit("="), "contact"), lg_k).alias("contacts")))
 
 
 def approx_campaign_reach(rows: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:
     return (rows.filter(F.col("campaign").isNotNull()).groupBy("campaign").agg(
         F.count(F.lit(1)).alias("rows"),
-        approx_distinct("contact", lg_k).alias("contacts"),
+        approx_distinct(F.concat(F.lit("="), "contact"), lg_k).alias("contacts"),
         approx_distinct("deal_id", lg_k).alias("deals")))
 
 

@@ -56,7 +56,7 @@ def test_forecast_matches_brute_force(spark):
     calls = load_calls(spark, data_dir("sf0.001"))
     got = FC.call_volume_forecast(calls, horizon_days=14, history_weeks=4).toPandas()
     pdf = calls.filter("call_start is not null and manager is not null") \
-        .select("manager", "call_start").toPandas()
+        .select("call_id", "manager", "call_start").toPandas().drop_duplicates("call_id")
     pdf["day"] = pd.to_datetime(pdf.call_start).dt.normalize()
     last = pdf.day.max()
     recent = pdf[pdf.day > last - pd.Timedelta(days=28)]
@@ -82,3 +82,9 @@ def test_lead_scoring_held_out_auc(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label") \
         .evaluate(scores.join(closed, "deal_id"))
     assert auc >= 0.60
+
+
+def test_sketches_count_empty_text(spark):
+    rows = spark.createDataFrame([("2024-01", ""), ("2024-01", "a"), ("2024-01", None)],
+                                 "created_month string, contact string")
+    assert K.approx_distinct_contacts_by_month(rows).first().contacts == 2
