@@ -1,9 +1,9 @@
 """Daily call volume forecast per manager.
 
-A seasonal mean: each manager's forecast for a future day is the mean number
-of calls on that weekday over the last ``history_weeks`` weeks of the log,
-days without calls counting as zero. Everything is grouped per (manager,
-weekday); only the short list of future dates is broadcast.
+A seasonal mean over the whole call log: each manager's forecast for a future
+day is the weighted mean number of calls on that weekday, where a week counts
+half as much as one ``half_life_weeks`` later and days without calls count as
+zero. Calls are grouped per (manager, weekday) before anything is joined.
 """
 
 from __future__ import annotations
@@ -12,22 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def call_volume_forecast(calls: DataFrame, horizon_days: int = 28,
-                         history_weeks: int = 8) -> DataFrame:
+def call_volume_forecast(calls: DataFrame, horizon_days: int = 28, half_life_weeks: float = 8.0,
+                         least_share: float = 0.1) -> DataFrame:
+    """``manager, forecast_date, weekday, forecast_calls`` for the days after the log's last one.
+
+    Every manager with a call gets a forecast. Repeated exports of a call count
+    once. The last day is the latest with at least ``least_share`` of a usual
+    day's calls, so that a few calls dated in the future do not move it; later
+    calls are left out.
+    """
     dated = (calls.filter(F.col("call_start").isNotNull() & F.col("manager").isNotNull())
              .dropDuplicates(["call_id"])
-             .select("manager", F.to_date("call_start").alias("day")))
-    last = dated.select(F.max("day")).scalar()
-    recent = (dated.filter(F.col("day") >= F.date_sub(last, history_weeks * 7 - 1))
-              .groupBy("manager", (F.weekday("day") + 1).alias("day_index"))
-              .agg(F.count(F.lit(1)).alias("calls")))
-    per_weekday = recent.withColumn("mean_calls", F.col("calls") / F.lit(float(history_weeks)))
+             .groupBy("manager", F.to_date("call_start").alias("day"))
+             .agg(F.count(F.lit(1)).alias("calls")))
+    daily = dated.groupBy("day").agg(F.sum("calls").alias("calls"))
+    usual = daily.select(F.median("calls")).scalar()
+    first, last = (daily.where(F.col("calls") >= usual * least_share).select(end("day")).scalar()
+                   for end in (F.min, F.max))
+    decay = 0.5 ** (1 / half_life_weeks)
+    weeks = F.floor(F.datediff(last, first) / 7) + 1
+    total = (1 - F.pow(F.lit(decay), weeks)) / (1 - decay)
+    age = F.floor(F.datediff(last, "day") / 7)
+    per_weekday = (dated.where(F.col("day").between(first, last))
+                   .groupBy("manager", (F.weekday("day") + 1).alias("day_index"))
+                   .agg(F.sum(F.col("calls") * F.pow(F.lit(decay), age)).alias("weighted"))
+                   .select("manager", "day_index", (F.col("weighted") / total).alias("mean_calls")))
     days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
-    grid = (recent.select("manager").distinct()
+    grid = (dated.select("manager").distinct()
             .select("manager", F.explode(days).alias("forecast_date"))
             .withColumn("day_index", F.weekday("forecast_date") + 1))
-    out = grid.join(per_weekday.select("manager", "day_index", "mean_calls"),
-                    ["manager", "day_index"], "left")
+    out = grid.join(per_weekday, ["manager", "day_index"], "left")
     return out.select("manager", "forecast_date",
                       F.date_format("forecast_date", "EEEE").alias("weekday"),
                       F.coalesce("mean_calls", F.lit(0.0)).alias("forecast_calls"))

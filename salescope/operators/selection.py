@@ -33,28 +33,24 @@ def filter_period(df: DataFrame, start: str | None = None, end: str | None = Non
     the predicate reaches the Parquet scan; with ``month_col`` the 'YYYY-MM'
     text is compared. Given both (a table partitioned by month), both
     predicates apply: the month prunes partitions, the timestamp row groups.
-    ``None`` leaves that side open; rows without a month drop out once any
-    bound is set.
+    ``None`` leaves that side open. Rows without a month come after every month,
+    so they stay only while ``end`` is open.
     """
     if start is None and end is None:
         return df
     if ts_col is not None and month_col is not None:
         df = filter_period(df, start, end, month_col=month_col)
     if ts_col is not None:
-        ts = F.col(ts_col)
-        cond = ts.isNotNull()
-        if start is not None:
-            cond = cond & (ts >= _month_start(start))
-        if end is not None:
-            cond = cond & (ts < _next_month_start(end))
-        return df.filter(cond)
-    month = F.col(month_col)
-    cond = month.isNotNull()
-    if start is not None:
-        cond = cond & (month >= F.lit(start))
-    if end is not None:
-        cond = cond & (month <= F.lit(end))
-    return df.filter(cond)
+        value = F.col(ts_col)
+        begins = value >= _month_start(start) if start is not None else None
+        ends = value < _next_month_start(end) if end is not None else None
+    else:
+        value = F.col(month_col)
+        begins = value >= F.lit(start) if start is not None else None
+        ends = value <= F.lit(end) if end is not None else None
+    if ends is None:
+        return df.filter(value.isNull() | begins)
+    return df.filter(ends if begins is None else begins & ends)
 
 
 def filter_equals(df: DataFrame, **equals: str | None) -> DataFrame:

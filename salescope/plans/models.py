@@ -24,5 +24,5 @@ def lead_win_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-manager daily call forecast for the next four weeks (weekday means of 8 weeks)."""
+    """Per-manager daily call forecast for the next four weeks from the whole log."""
     return FC.call_volume_forecast(load_calls(spark, data_dir))

@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="salescope-")

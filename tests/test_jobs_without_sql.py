@@ -12,7 +12,8 @@ from salescope.operators import forecast as FC
 from salescope.operators import sketches as K
 from salescope.plans import deals as PD
 from salescope.plans import models
-from salescope.sources import load_calls, load_deal_rows
+from salescope.sources import curate_calls, load_calls, load_deal_rows
+from tests.builders import raw_calls
 from tests.conftest import data_dir
 
 
@@ -52,23 +53,33 @@ def test_quantiles_within_rank_tolerance(spark):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_forecast_matches_brute_force(spark):
-    calls = load_calls(spark, data_dir("sf0.001"))
-    got = FC.call_volume_forecast(calls, horizon_days=14, history_weeks=4).toPandas()
-    pdf = calls.filter("call_start is not null and manager is not null") \
-        .select("call_id", "manager", "call_start").toPandas().drop_duplicates("call_id")
-    pdf["day"] = pd.to_datetime(pdf.call_start).dt.normalize()
-    last = pdf.day.max()
-    recent = pdf[pdf.day > last - pd.Timedelta(days=28)]
-    expected = {}
-    for manager, g in recent.groupby("manager"):
-        for k in range(1, 15):
-            day = last + pd.Timedelta(days=k)
-            same = (g.day.dt.weekday == day.weekday()).sum()
-            expected[(manager, day.date())] = same / 4
-    assert len(got) == len(expected)
-    for r in got.itertuples():
-        assert r.forecast_calls == pytest.approx(expected[(r.manager, r.forecast_date)])
+def test_forecast_beats_the_plain_mean_on_held_out_weeks(spark):
+    calls = load_calls(spark, data_dir("sf0.01")).where("call_start IS NOT NULL AND manager IS NOT NULL")
+    last = calls.agg(F.to_date(F.max("call_start"))).first()[0]
+    cut = pd.Timestamp(last) - pd.Timedelta(days=28)
+    got = FC.call_volume_forecast(calls.where(F.to_date("call_start") <= F.lit(cut.date()))).toPandas()
+    log = calls.select("call_id", "manager", "call_start").toPandas().drop_duplicates("call_id")
+    log["day"] = log.call_start.dt.normalize()
+    past, future = log[log.day <= cut], log[log.day > cut]
+    assert set(got.manager) == set(past.manager)
+    assert len(got) == 28 * past.manager.nunique()
+    mean = past.groupby("manager").size() / ((cut - past.day.min()).days + 1)
+    real = future.groupby(["manager", "day"]).size().to_dict()
+    real = [real.get((r.manager, pd.Timestamp(r.forecast_date)), 0) for r in got.itertuples()]
+    assert ((got.forecast_calls - real) ** 2).mean() < ((got.manager.map(mean) - real) ** 2).mean()
+
+
+def test_forecast_of_a_steady_log(spark):
+    """Two calls every Monday, one exported twice; another manager's only call is long ago."""
+    rows = [(10 * week + k, f"2024-{month:02d}-{day:02d} 09:00:00", "Ann", "Outbound", 60.0, None)
+            for week, (month, day) in enumerate([(1, 1), (1, 8), (1, 15), (1, 22), (1, 29)]) for k in (0, 1, 1)]
+    rows += [(99, "2024-01-02 10:00:00", "Bea", "Outbound", 60.0, None)]
+    got = FC.call_volume_forecast(curate_calls(raw_calls(spark, rows)), horizon_days=7).collect()
+    by_day = {(r.manager, r.weekday): r.forecast_calls for r in got}
+    assert len(got) == 14
+    assert by_day["Ann", "Monday"] == pytest.approx(2.0)
+    assert by_day["Ann", "Friday"] == 0
+    assert 0 < by_day["Bea", "Tuesday"] < 0.2
 
 
 def test_lead_scoring_held_out_auc(spark):
