@@ -76,8 +76,11 @@ def real_paid_row_flag(amount: Column, is_trial: Column, is_demo: Column) -> Col
     return F.coalesce((amount > 9) & ~is_trial & ~is_demo, F.lit(False))
 
 
-def curate_deal_rows(raw: DataFrame) -> DataFrame:
-    """Raw deal export rows to curated rows (one output row per input row)."""
+def curate_deal_rows(raw: DataFrame, sla_hours: Column | None = None) -> DataFrame:
+    """Raw deal export rows to curated rows (one output row per input row).
+
+    ``sla_hours`` replaces the reading of the text in ``sla``.
+    """
     amount = nan_to_null("amount_paid")
     return raw.select(
         "row_seq", "deal_id", "created_time",
@@ -86,7 +89,7 @@ def curate_deal_rows(raw: DataFrame) -> DataFrame:
         "education_type", amount.alias("amount_paid"),
         nan_to_null("offer_total").alias("offer_total"),
         "is_trial", "is_demo_payment", "has_payment", "closing_type",
-        duration_text_hours("sla").alias("sla_hours"),
+        (duration_text_hours("sla") if sla_hours is None else sla_hours).alias("sla_hours"),
         "spend_month",
         F.col("spend").alias("spend_text"),
         read_number("spend").alias("spend"),

@@ -12,6 +12,7 @@ from salescope.operators import calls as C
 from salescope.operators import geo as G
 from salescope.operators import quality as Q
 from salescope.operators import sequence as S
+from salescope.operators.selection import filter_period
 from salescope.sources import curate_calls, curate_deal_rows, curate_geo
 from tests.builders import raw_calls, raw_deal_rows, raw_geo
 
@@ -217,6 +218,8 @@ def test_sessions_match_brute_force(spark):
         modified = datetime(2024, 1, 1) + (datetime(2024, 3, 1) - datetime(2024, 1, 1)) * \
             rng.random()
         data.append((seq, deal, rng.choice(stages), modified.replace(microsecond=0)))
+    # One busy deal is updated in bulk.
+    data += [(seq, 1, rng.choice(stages), datetime(2024, 1, 15)) for seq in range(400, 600)]
     rows = spark.createDataFrame(data, "row_seq long, deal_id long, stage string, "
                                        "modified_time timestamp_ntz")
     got = {(r.deal_id, r.session): r for r in
@@ -226,7 +229,7 @@ def test_sessions_match_brute_force(spark):
     for seq, deal, stage, modified in data:
         by_deal.setdefault(deal, []).append((modified, seq, stage))
     for deal, items in by_deal.items():
-        items.sort()
+        items.sort(key=lambda item: item[:2])
         session, prev = 0, None
         for modified, seq, stage in items:
             if prev is None or (modified - prev).total_seconds() > 72 * 3600:
@@ -260,3 +263,16 @@ def test_prefix_any_bucket_width(spark, width):
         assert result[seq] == (max(vals) if vals else None, sum(vals),
                                vals[-1] if vals else None)
         earlier.append(v)
+
+
+@pytest.mark.parametrize("column", ["created_time", "month"])
+def test_rows_without_a_month_leave_with_the_end_bound(spark, column):
+    rows = spark.createDataFrame([(1, datetime(2023, 12, 31)), (2, datetime(2024, 1, 1)), (3, None)],
+                                 "id int, created_time timestamp_ntz")
+    rows = rows.withColumn("month", F.date_format("created_time", "yyyy-MM"))
+    by = {"ts_col": column} if column == "created_time" else {"month_col": column}
+    ids = lambda **bounds: {r.id for r in filter_period(rows, **bounds, **by).collect()}
+    assert ids() == {1, 2, 3}
+    assert ids(start="2024-01") == {2, 3}
+    assert ids(end="2023-12") == {1}
+    assert ids(start="2024-01", end="2024-01") == {2}
