@@ -41,6 +41,11 @@ def _parser() -> argparse.ArgumentParser:
         else:
             rep.add_argument(f"--{option.replace('_', '-')}", dest=option)
     rep.add_argument("--all-countries", action="store_true", help="the geo report of every country")
+    own = sub.add_parser("import", help="load exports under their original headings")
+    for name in ("deals", "calls", "geo"):
+        own.add_argument(name)
+    own.add_argument("--unit", choices=["s", "ms", "us", "ns"], default="ns",
+                     help="unit of times and durations stored as whole numbers")
     up = sub.add_parser("upsert", help="merge the export into the deal table by batches")
     up.add_argument("data_dir")
     up.add_argument("--table", help="deal table folder (resumes when it exists)")
@@ -61,6 +66,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.report == "geo" and args.all_countries:
             options["country"] = None
         result = getattr(reports, f"{args.report}_report")(spark, args.data_dir, **options)
+    elif args.command == "import":
+        from salescope.plans.originals import import_original_exports
+        result = import_original_exports(spark, args.deals, args.calls, args.geo, args.unit)
     else:
         from salescope.plans.incremental import upsert_deal_table
         result = upsert_deal_table(spark, args.data_dir, args.table, args.batch_of)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators.calls import MEANINGFUL_SECONDS
 from salescope.operators.deals import is_real_sale
+from salescope.operators.sequence import exclusive_prefix
 
 
 def _meaningful():
@@ -75,3 +76,26 @@ def manager_monthly_activity(deals: DataFrame, calls: DataFrame) -> DataFrame:
     return j.select("manager", "month",
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in
                       ["deals_created", "deals_won", "calls", "meaningful_calls"]])
+
+
+def call_attempts_to_reach(deals: DataFrame, calls: DataFrame) -> DataFrame:
+    """Outbound calls to each lead, numbered up to the first that reaches it.
+
+    One row per attempt number: the leads tried and reached by that attempt,
+    and how many of those reached bought. Repeated exports of a call count once.
+    """
+    attempts = (calls.where("call_type = 'Outbound' AND call_start IS NOT NULL AND deal_id IS NOT NULL")
+                .dropDuplicates(["call_id"])
+                .select("deal_id", "call_start", "call_id", F.lit(1).alias("_one"),
+                        _meaningful().cast("int").alias("_reached")))
+    numbered = exclusive_prefix(attempts, "deal_id", ["call_start", "call_id"], F.to_date("call_start"),
+                                {"_before": ("sum", "_one"), "_done": ("max", "_reached")})
+    tried = (numbered.where("_done IS NULL OR _done = 0")
+             .join(deals.select("deal_id", "is_won"), "deal_id")
+             .groupBy((F.col("_before") + 1).cast("int").alias("attempt")).agg(
+                 F.count(F.lit(1)).alias("tried"),
+                 F.sum("_reached").alias("reached"),
+                 F.count_if((F.col("_reached") == 1) & F.col("is_won")).alias("won")))
+    return tried.select("attempt", "tried", "reached", (F.col("reached") / F.col("tried") * 100).alias("reach_pct"),
+                        "won", F.try_divide("won", "reached").alias("_rate")).withColumn(
+        "win_pct", F.col("_rate") * 100).drop("_rate")

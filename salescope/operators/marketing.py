@@ -295,3 +295,37 @@ def source_month_return(spend: DataFrame, sales: DataFrame) -> DataFrame:
         F.sum("deals").alias("deals"),
         F.count(F.lit(1)).alias("campaigns"))
     return agg.withColumn("roas", F.try_divide(F.col("revenue"), F.col("spend")))
+
+
+def cohort_payback(deals: DataFrame, spend: DataFrame) -> DataFrame:
+    """How the leads created in a month earn back that month's ad spend.
+
+    One row per creation month and age in months, without gaps up to the latest
+    sale of any cohort, with the sales made and revenue earned by that age. A
+    sale belongs to its closing month, or to the creation month if it has no
+    closing date or an earlier one. ``spend`` is the campaign month spend.
+    """
+    number = lambda time: F.year(time) * 12 + F.month(time)
+    created = number(F.to_date("created_month", "yyyy-MM"))
+    sale = is_real_paid_deal()
+    by_age = (deals.where("created_month IS NOT NULL").withColumn("_created", created)
+              .withColumn("age_months", F.when(sale, F.greatest(
+                  F.lit(0), F.coalesce(number("closing_date") - F.col("_created"), F.lit(0)))))
+              .groupBy("created_month", "_created", "age_months").agg(
+                  F.count(F.lit(1)).alias("leads"),
+                  F.sum(F.when(sale, F.col("amount_paid"))).alias("revenue")))
+    last = by_age.select(F.max(F.col("_created") + F.col("age_months"))).scalar()
+    cohorts = by_age.groupBy("created_month", "_created").agg(F.sum("leads").alias("leads"))
+    costs = spend.groupBy(F.col("spend_month").alias("created_month")).agg(F.sum("spend").alias("spend"))
+    ages = F.sequence(F.lit(0), F.greatest(F.lit(0), F.coalesce(last - F.col("_created"), F.lit(0))))
+    grid = cohorts.join(costs, "created_month", "left").select(
+        "created_month", F.explode(ages).alias("age_months"), "leads",
+        F.coalesce("spend", F.lit(0.0)).alias("spend"))
+    sales = by_age.where("age_months IS NOT NULL").select(
+        "created_month", "age_months", F.col("leads").alias("_sales"), F.col("revenue").alias("_revenue"))
+    so_far = Window.partitionBy("created_month").orderBy("age_months")
+    total = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0))
+    return (grid.join(sales, ["created_month", "age_months"], "left")
+            .select("created_month", "age_months", "leads", "spend", total("_sales").cast("long").alias("sales"),
+                    total("_revenue").cast("double").alias("revenue"))
+            .withColumn("paid_back", F.col("revenue") >= F.col("spend")))

@@ -22,3 +22,8 @@ def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manager and month: deals created and won, calls and meaningful calls."""
     return A.manager_monthly_activity(deals_of(spark, data_dir), load_calls(spark, data_dir))
+
+
+def call_attempts_to_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per number of call attempts: leads tried, reached and won."""
+    return A.call_attempts_to_reach(deals_of(spark, data_dir), load_calls(spark, data_dir))

@@ -164,3 +164,9 @@ def source_month_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, revenue, deals and ROAS per spend month and source."""
     f = frames(spark, data_dir)
     return M.source_month_return(f.spend, M.campaign_month_sales(f.paid))
+
+
+def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months that the leads created in a month need to earn back that month's ad spend."""
+    data = product_frames(spark, data_dir)
+    return M.cohort_payback(data.deals, data.spend)
