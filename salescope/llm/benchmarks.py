@@ -1,4 +1,4 @@
-"""Finding test items in training documents: rare n-gram seeds and Smith-Waterman alignment."""
+"""Finding test items in training documents: n-gram seeds and Smith-Waterman alignment."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .repeats import row_key
-from .text import LOWER, blocks, ranges, window_hashes, word_hashes, words
+from .text import BASE, LOWER, blocks, ranges, window_hashes, word_hashes, words
 
 PLAIN = LOWER.copy()
 PLAIN[[k for k in range(128) if not chr(k).isalnum()]] = ord(" ")
@@ -28,7 +28,6 @@ class Items:
     seeds: np.ndarray
     seed_item: np.ndarray
     seed_place: np.ndarray
-    seed_count: np.ndarray
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,26 +37,6 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return word_hashes(data, starts, ends), first
 
 
-def count_seeds(docs: DataFrame, seeds: np.ndarray, width: int) -> np.ndarray:
-    """How often each of the sorted ``seeds`` occurs in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(seeds), np.int64)
-        screen = Screen(shared.value)
-        for _, data, offsets in blocks(batches):
-            hashes = window_hashes(plain_words(data, offsets)[0], width)
-            totals += np.bincount(screen.find(hashes)[1], minlength=len(totals))
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], names=["seed", "n"])
-
-    counts = (docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed")
-              .agg(F.sum("n").alias("n")).toArrow())
-    totals = np.zeros(len(seeds), np.int64)
-    totals[counts["seed"].to_numpy()] = counts["n"].to_numpy()
-    return totals
-
-
 class Screen:
     """Looks hashes up among sorted seeds; a table of bits turns most others away first."""
 
@@ -74,27 +53,36 @@ class Screen:
         return places[same], number[same]
 
 
-def prepare(docs: DataFrame, items: pa.Table, width: int, spacing: int) -> Items:
-    """Seeds of the items: in every ``spacing`` neighbouring n-grams the one rarest in ``docs``."""
+def prepare(items: pa.Table, width: int) -> Items:
+    """The items with all their n-grams as seeds: an edit may have spared any of them."""
     parts = [(plain_words(data, offsets)) for _, data, offsets in blocks(items.to_batches())]
     tokens = np.concatenate([part[0] for part in parts])
     first = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(part[1]) for part in parts]))))
-    grams = window_hashes(tokens, width)
     counts = np.maximum(np.diff(first) - width + 1, 0)
     place = ranges(first[:-1], counts)
     item = np.repeat(np.arange(len(counts)), counts)
-    distinct = np.unique(grams[place])
-    often = count_seeds(docs, distinct, width)[np.searchsorted(distinct, grams[place])] if len(place) else place
-    ends = np.cumsum(counts)[item] if len(place) else place
-    chosen = np.zeros(len(place), bool)
-    for start in range(len(place)):
-        stop = min(start + spacing, ends[start])
-        if stop - start == spacing or start == 0 or item[start] != item[start - 1]:
-            chosen[start + int(often[start:stop].argmin())] = True
-    place, item = place[chosen], item[chosen]
-    order = np.argsort(grams[place], kind="stable")
-    return Items(items.column("item_id").to_numpy(), tokens, first, grams[place][order], item[order],
-                 (place - first[item])[order], np.bincount(item, minlength=len(counts)))
+    seeds = window_hashes(tokens, width)[place]
+    order = np.argsort(seeds, kind="stable")
+    return Items(items.column("item_id").to_numpy(), tokens, first, seeds[order], item[order],
+                 (place - first[item])[order])
+
+
+def portions(sizes: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Cut a sequence into runs ``start, stop`` of at most ``limit`` in total; a larger part stands alone."""
+    totals, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        stop = int(np.searchsorted(totals, totals[start] - sizes[start] + limit, side="right"))
+        yield start, max(stop, start + 1)
+        start = max(stop, start + 1)
+
+
+def shared_words(queries: np.ndarray, query_sizes: np.ndarray, passages: np.ndarray,
+                 passage_sizes: np.ndarray) -> np.ndarray:
+    """How many words of each query its passage has anywhere, which no alignment can exceed."""
+    pair = np.arange(len(query_sizes), dtype=np.uint64) * np.uint64(BASE)
+    owner = np.repeat(np.arange(len(query_sizes)), query_sizes)
+    found = np.isin(queries ^ pair[owner], passages ^ np.repeat(pair, passage_sizes))
+    return np.bincount(owner[found], minlength=len(query_sizes))
 
 
 def align(queries: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -117,15 +105,16 @@ def align(queries: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 3, spacing: int = 4,
-                 least_score: float = 0.5, block_bytes: int = 4 << 20) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 3, least_score: float = 0.5,
+                 block_bytes: int = 4 << 20) -> DataFrame:
     """``row, doc_id, item_id, score``: the documents that hold a copy of a test item.
 
     ``score`` is the item's best local alignment with a passage of the document,
     as a share of that of an exact copy; pairs below ``least_score`` are left
-    out. Case and punctuation do not count. A passage is aligned when it has two
-    seeds of the item near one diagonal (one if the item has no more). NULL or
-    empty texts match nothing, and neither do items of fewer than ``width`` words.
+    out. Case and punctuation do not count. A passage is aligned when it has any
+    ``width`` consecutive words of the item and enough of its words to reach that
+    score. NULL or empty texts match nothing, and neither do items of fewer than
+    ``width`` words.
     The items are taken in blocks of about ``block_bytes``, each against all documents.
     """
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select(
@@ -136,7 +125,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 3, spacing:
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").toArrow()
         if own.num_rows:
-            more = matches(docs, prepare(docs, own, width, spacing), width, least_score)
+            more = matches(docs, prepare(own, width), width, least_score)
             found = more if found is None else found.union(more)
     if found is None:
         return docs.sparkSession.createDataFrame([], "row long, doc_id long, item_id long, score double")
@@ -152,7 +141,6 @@ def matches(docs: DataFrame, items: Items, width: int, least_score: float) -> Da
         screen = Screen(distinct)
         left = np.searchsorted(known.seeds, distinct)
         many = np.diff(np.append(left, len(known.seeds)))
-        sizes = np.diff(known.first)
         for rows, data, offsets in blocks(batches):
             tokens, first = plain_words(data, offsets)
             if len(tokens) < width or not len(distinct):
@@ -161,42 +149,58 @@ def matches(docs: DataFrame, items: Items, width: int, least_score: float) -> Da
             text = np.searchsorted(first, place, side="right") - 1
             inside = place + width <= first[text + 1]
             place, number, text = place[inside], number[inside], text[inside]
-            seed = ranges(left[number], many[number])
-            place, text = np.repeat(place, many[number]), np.repeat(text, many[number])
-            item = known.seed_item[seed]
-            begin = place - known.seed_place[seed]
-            # Seeds of one copy lie near one diagonal: within a quarter of the item's length.
-            order = np.lexsort((begin, item, text))
-            text, item, begin = text[order], item[order], begin[order]
-            slack = sizes[item] // 4 + 2
-            fresh = np.ones(len(text), bool)
-            fresh[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1])
-                         | (begin[1:] - begin[:-1] > slack[1:]))
-            head = np.flatnonzero(fresh)
-            hits = np.diff(np.append(head, len(text)))
-            enough = hits >= np.minimum(2, known.seed_count[item[head]])
-            head, hits = head[enough], hits[enough]
-            low, high = begin[head], begin[head + hits - 1]
-            text, item, slack = text[head], item[head], slack[head]
-            low = np.maximum(low - slack, first[text])
-            high = np.minimum(high + sizes[item] + slack, first[text + 1])
-            scores = np.zeros(len(head))
-            by_size = np.lexsort((high - low, sizes[item]))
-            for start in range(0, len(by_size), 256):
-                some = by_size[start:start + 256]
-                scores[some] = align(padded(known.words, known.first[item[some]], sizes[item[some]], 0),
-                                     padded(tokens, low[some], high[some] - low[some], 1))
-            scores /= MATCH * np.maximum(sizes[item], 1)
-            good = np.flatnonzero(scores >= least_score)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(text[good])), rows.column(1).take(pa.array(text[good])),
-                 pa.array(known.names[item[good]]), pa.array(scores[good])],
-                names=["row", "doc_id", "item_id", "score"])
+            work = np.bincount(text, many[number], len(first) - 1)
+            for start, stop in portions(work):
+                own = slice(*np.searchsorted(text, (start, stop)))
+                seed = ranges(left[number[own]], many[number[own]])
+                begin = np.repeat(place[own], many[number[own]]) - known.seed_place[seed]
+                owner, item, scores = best_scores(
+                    known, tokens, first, np.repeat(text[own], many[number[own]]), known.seed_item[seed],
+                    begin, least_score)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(owner)), rows.column(1).take(pa.array(owner)),
+                     pa.array(known.names[item]), pa.array(scores)],
+                    names=["row", "doc_id", "item_id", "score"])
 
     return docs.select(row_key().alias("row"), "doc_id", "text").mapInArrow(
         run, "row long, doc_id long, item_id long, score double")
 
 
+def best_scores(known: Items, tokens: np.ndarray, first: np.ndarray, text: np.ndarray, item: np.ndarray,
+                begin: np.ndarray, least_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item and score of the passages that reach ``least_score``; each seed found
+    has its text, its item and where in ``tokens`` that item would begin."""
+    sizes = np.diff(known.first)
+    # Seeds of one copy lie near one diagonal: within a quarter of the item's length.
+    order = np.lexsort((begin, item, text))
+    text, item, begin = text[order], item[order], begin[order]
+    slack = sizes[item] // 4 + 2
+    fresh = np.ones(len(text), bool)
+    fresh[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1])
+                 | (begin[1:] - begin[:-1] > slack[1:]))
+    head = np.flatnonzero(fresh)
+    last = np.append(head[1:], len(text))[:len(head)] - 1
+    text, item, slack = text[head], item[head], slack[head]
+    low = np.maximum(begin[head] - slack, first[text])
+    high = np.minimum(begin[last] + sizes[item] + slack, first[text + 1])
+    likely = np.zeros(len(head), bool)
+    for start, stop in portions(sizes[item] + high - low):
+        own = slice(start, stop)
+        words_in = shared_words(known.words[ranges(known.first[item[own]], sizes[item[own]])], sizes[item[own]],
+                                tokens[ranges(low[own], (high - low)[own])], (high - low)[own])
+        likely[own] = words_in >= least_score * sizes[item[own]]
+    text, item, low, high = text[likely], item[likely], low[likely], high[likely]
+    scores = np.zeros(len(text))
+    by_size = np.lexsort((high - low, sizes[item]))
+    for start in range(0, len(by_size), 256):
+        some = by_size[start:start + 256]
+        scores[some] = align(padded(known.words, known.first[item[some]], sizes[item[some]], 0),
+                             padded(tokens, low[some], high[some] - low[some], 1))
+    scores /= MATCH * np.maximum(sizes[item], 1)
+    good = np.flatnonzero(scores >= least_score)
+    return text[good], item[good], scores[good]
+
+
 def padded(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, filler: int) -> np.ndarray:
     """Rows of the given pieces of ``values``, filled up to the longest."""
     table = np.full((len(starts), int(sizes.max(initial=1))), filler, np.uint64)

@@ -161,6 +161,18 @@ def test_benchmark_copies(spark, docs):
     assert benchmarks.contaminated(both, tests.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_benchmark_copies_with_regular_edits(spark, every):
+    rng = random.Random(every)
+    items = [["".join(rng.choice("klmnop") for _ in range(6)) for _ in range(size)] for size in (15, 27, 60)]
+    edited = [" ".join(f"new{k}" if k % every == every - 1 else word for k, word in enumerate(item)) for item in items]
+    texts = [(k, "before " + text + " after") for k, text in enumerate(edited)]
+    texts += [(10 + k, " ".join(item)) for k, item in enumerate(items)]
+    tests = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = benchmarks.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), tests)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k + more, k) for k in range(3) for more in (0, 10)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "http://c", ""),
              (5, "http://d", "x\r\n\r\ny" * 5000), (5, "http://d", "x\r\n\r\ny" * 5000), (None, "http://e", "<p>é</p>")]
