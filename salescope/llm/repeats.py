@@ -73,8 +73,8 @@ def common_hashes(docs: DataFrame, units: Units, sample: int = 1000, longest: in
 
 def stretches(units: Units, common: np.ndarray, data: np.ndarray,
               offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Minimiser, print, text number, first window, number of windows and whether a
-    minimiser occurs twice in one window, for all stretches of a block."""
+    """Minimiser, print, text number, first window, number of windows and whether the
+    minimiser occurs more than once, for all stretches of a block."""
     values, _, _, first = units.split(data, offsets)
     hashes = window_hashes(values, units.seed)
     rank = (hashes >> np.uint64(1)) | (common[(hashes & np.uint64(len(common) - 1)).astype(np.int64)]
@@ -96,8 +96,10 @@ def stretches(units: Units, common: np.ndarray, data: np.ndarray,
         return none, none, none, none, none, np.zeros(0, bool)
     size = np.diff(np.append(begin, len(starts)))
     content = span_hashes(values, starts[begin], starts[begin] + size - 1 + units.width)
+    # One minimiser lies in at most ``span`` windows, so a longer stretch has another.
+    several = np.logical_or.reduceat(twice, begin) | (size > span)
     return (anchor[begin].view(np.int64), content.view(np.int64), owner[begin],
-            starts[begin] - first[owner[begin]], size, np.logical_or.reduceat(twice, begin))
+            starts[begin] - first[owner[begin]], size, several)
 
 
 def find_stretches(keyed: DataFrame, units: Units, common: np.ndarray) -> DataFrame:

@@ -79,6 +79,13 @@ def test_repeated_bytes_match_brute_force(spark, docs):
           for r in suffixes.remove_repeats(docs).collect()], want)
 
 
+def test_repeated_bytes_of_a_line_that_follows_itself(spark):
+    rng = random.Random(6)
+    texts = [("".join(rng.choice("abcdefgh ") for _ in range(size - 1)) + "\n") * 4 for size in (368, 369, 370)]
+    left = suffixes.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    same([(r.doc_id, r.n_removed) for r in left.collect()], [(k, len(text)) for k, text in enumerate(texts)])
+
+
 @pytest.mark.parametrize("width, percent, limit", [(4, 85, 1000), (4, 85, 3), (5, 80, 1000)])
 def test_near_duplicates_match_brute_force(spark, docs, width, percent, limit):
     data = rows()
