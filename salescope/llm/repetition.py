@@ -119,9 +119,7 @@ def measure(docs: DataFrame, window: int = 8, keep: list[str] | None = None) ->
                     run, keep)
 
 
-def passes(max_share: float = 0.3, max_longest: int = 100, max_longest_share: float = 0.2):
+def passes(max_share: float = 0.3, max_longest: int = 100):
     """Condition on the measures: repeated runs cover at most ``max_share`` of the word
-    characters, and the longest spans at most ``max_longest`` words or that share of them."""
-    longest = F.col("longest_repeat")
-    return ((F.col("repeat_share") <= max_share)
-            & ((longest <= max_longest) | (longest <= max_longest_share * F.col("n_words"))))
+    characters, and none is longer than ``max_longest`` words, however long the text is."""
+    return (F.col("repeat_share") <= max_share) & (F.col("longest_repeat") <= max_longest)

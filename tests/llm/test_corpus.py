@@ -210,6 +210,13 @@ def test_repetition_measures(spark, docs):
             assert row.longest_repeat == 599 and row.repeat_share == 1
 
 
+def test_long_passage_pasted_twice_fails_the_rules(spark):
+    text = [f"word{k}" for k in range(8600)]
+    texts = [(1, " ".join(text)), (2, " ".join(text + text[:1400])), (3, " ".join(text + text[:90]))]
+    measured = repetition.measure(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id for r in measured.where(repetition.passes()).collect()} == {1, 3}
+
+
 def samples(spark):
     rng = random.Random(2)
     pick = {"aa": "the of and to in is was".split(), "bb": "der die und das nicht mit ist".split()}
