@@ -57,33 +57,39 @@ def hashed_ngrams(texts: list[str], buckets: int) -> tuple[np.ndarray, np.ndarra
     return grams, starts
 
 
-def train(docs: DataFrame, buckets: int = 1 << 14, max_languages: int = 128,
-          smoothing: float = 0.5) -> LanguageModel:
+def train(docs: DataFrame, buckets: int = 1 << 14, smoothing: float = 0.5,
+          held: int = 128) -> LanguageModel:
     """Count n-grams of every text per ``lang`` and turn them into log probabilities.
 
-    Rows without ``lang`` or ``text`` teach nothing. The model knows the
-    ``max_languages`` most frequent languages, which bounds its size to
-    ``max_languages * buckets`` numbers; ``buckets`` is a power of two.
+    Rows without ``lang`` or ``text`` teach nothing. The model knows every other
+    ``lang`` and has ``buckets`` (a power of two) numbers for each. A task sends
+    its counts on when it has those of ``held`` languages.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    frequent = (known.groupBy("lang").count()
-                .orderBy(F.desc("count"), "lang").limit(max_languages).collect())
-    languages = sorted(row["lang"] for row in frequent)
-    sizes = {row["lang"]: row["count"] for row in frequent}
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
     place = {name: k for k, name in enumerate(languages)}
 
+    def packed(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        numbers = np.array(list(totals), np.int32)
+        table = np.array(list(totals.values()), np.int64).reshape(-1, buckets)
+        language, bucket = np.nonzero(table)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(numbers[language]), pa.array(bucket.astype(np.int32)), pa.array(table[language, bucket])],
+            names=["language", "bucket", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), buckets), np.int64)
+        totals = {}
         for rows, _, _ in blocks(batches):
             texts, names = rows.column(0).to_pylist(), rows.column(1).to_pylist()
-            for name in set(names) & place.keys():
+            for name in set(names):
                 own = [text for text, other in zip(texts, names, strict=True) if other == name]
                 grams, _ = hashed_ngrams(own, buckets)
-                totals[place[name]] += np.bincount(grams.ravel(), minlength=buckets)
-        language, bucket = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(language.astype(np.int32)), pa.array(bucket.astype(np.int32)),
-             pa.array(totals[language, bucket])], names=["language", "bucket", "n"])
+                totals[place[name]] = totals.get(place[name], 0) + np.bincount(grams.ravel(), minlength=buckets)
+                if len(totals) == held:
+                    yield packed(totals)
+                    totals = {}
+        yield packed(totals)
 
     counts = (known.select("text", "lang").mapInArrow(count, "language int, bucket int, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())
@@ -113,15 +119,16 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
         rows = np.flatnonzero(spoken)
         if len(rows):
             grams, starts = hashed_ngrams([texts[k] for k in rows], known.weights.shape[1])
-            sums = np.empty((len(known.languages), len(rows)))
+            # Of all languages only the best and the sum of chances, relative to it, are kept.
+            best, most, total = np.zeros(len(rows), np.int64), np.full(len(rows), -np.inf), np.zeros(len(rows))
             for k, weights in enumerate(known.weights):
                 evidence = sum(weights[row] for row in grams)
-                sums[k] = np.add.reduceat(evidence, starts[:-1], dtype=np.float64)
-            sums = sums / sum(ORDERS) + known.priors[:, None]
-            chances = np.exp(sums - sums.max(axis=0))
-            chances /= chances.sum(axis=0)
-            best = chances.argmax(axis=0)
-            scores[rows] = chances[best, np.arange(len(rows))]
+                own = np.add.reduceat(evidence, starts[:-1], dtype=np.float64) / sum(ORDERS) + known.priors[k]
+                top = np.maximum(most, own)
+                total = total * np.exp(most - top) + np.exp(own - top)
+                best[own > most] = k
+                most = top
+            scores[rows] = 1 / total
             for row, k in zip(rows, best, strict=True):
                 names[row] = known.languages[k]
         return names, scores

@@ -237,6 +237,15 @@ def test_language_and_quality_on_held_out_texts(spark, docs):
     assert quality.score(docs, network).where("quality_score BETWEEN 0 AND 1").count() == docs.count()
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with letters of its own.
+    text = lambda k, seed: "".join(random.Random(seed).choices([chr(0x4E00 + 8 * k + j) for j in range(8)], k=60))
+    table = spark.createDataFrame([(text(k, seed), f"l{k}") for k in range(140) for seed in (1, 2)],
+                                  "text string, lang string").coalesce(1)
+    new = spark.createDataFrame([(text(k, 3), f"l{k}") for k in range(140)], "text string, lang string")
+    assert language.identify(new, language.train(table)).where("lang_pred <> lang OR lang_score < 0.9").count() == 0
+
+
 def test_class_model_beats_unigrams(spark, docs):
     table = samples(spark)
     scored = classes.score(table.where("doc_id >= 200"), classes.train(table.where("doc_id < 200"), classes=4))
