@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,20 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts) if parts else root
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder on the shared store for tables that one job needs along the way.
+
+    Results may be read from it at any time while the application runs, so it
+    is deleted when the application ends.
+    """
+    folder = shared_dir(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on whichever store its path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
