@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import archive, benchmarks, classes, language, near, packing, quality, repetition, substrings, suffixes
+from . import archive, benchmarks, classes, language, near, packing, quality, repetition, substrings, suffixes, vectors
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -86,6 +86,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near.near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
 
 
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of every embedding vector and the group of near-equal vectors that it belongs to."""
+    return vectors.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold an exact or edited copy of a benchmark item, and how close it is."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
