@@ -97,20 +97,26 @@ def collapse_deals(rows: DataFrame) -> DataFrame:
     return classify(deals)
 
 
-def deal_kpis(deals: DataFrame) -> DataFrame:
-    """Headline counts and shares over collapsed deals (one row, zeros when empty)."""
+def kpi_totals() -> list[Column]:
+    """Counts per class and real payments, as aggregates over collapsed deals."""
     stage = F.col("stage")
     real = is_real_sale()
     formal = is_payment_done() & (F.col("amount_paid") <= DEMO_AMOUNT_MAX)
-    agg = deals.agg(
+    payment = F.when(real, F.col("amount_paid"))
+    return [
         F.count(F.lit(1)).alias("total_leads"),
         F.count_if(stage.isNull() | ~stage.isin(LOST, PAYMENT_DONE)).alias("active"),
         F.count_if(F.coalesce(stage == LOST, F.lit(False))).alias("lost"),
         F.count_if(real).alias("real_paid"),
         F.count_if(formal).alias("formal_paid"),
-        F.avg(F.when(real, F.col("amount_paid"))).alias("avg_payment"),
-        F.sum(F.when(real, F.col("amount_paid"))).alias("total_revenue"),
-    )
+        F.coalesce(F.avg(payment), F.lit(0.0)).alias("avg_payment"),
+        F.coalesce(F.sum(payment), F.lit(0.0)).alias("total_revenue"),
+    ]
+
+
+def deal_kpis(deals: DataFrame) -> DataFrame:
+    """Headline counts and shares over collapsed deals (one row, zeros when empty)."""
+    agg = deals.agg(*kpi_totals())
     total = F.col("total_leads")
     return agg.select(
         "total_leads",
@@ -118,11 +124,35 @@ def deal_kpis(deals: DataFrame) -> DataFrame:
         "lost", safe_div("lost", total, 100.0).alias("lost_pct"),
         "real_paid", safe_div("real_paid", total, 100.0).alias("real_paid_pct"),
         "formal_paid", safe_div("formal_paid", total, 100.0).alias("formal_paid_pct"),
-        F.coalesce("avg_payment", F.lit(0.0)).alias("avg_payment"),
-        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
+        "avg_payment", "total_revenue",
     )
 
 
+SELECTION_COLUMNS = ["manager", "stage", "source", "campaign"]
+
+
+def deal_kpis_by_selection(rows: DataFrame) -> DataFrame:
+    """The headline counts for every choice of manager, stage, source and campaign (NULL: all).
+
+    A selection keeps the export rows with its values and judges each deal by
+    those alone. Rows of a deal with equal values are merged first; then all
+    selections of a deal are built where its rows lie, so only one state per
+    deal and combination is shuffled, however many selections there are.
+    """
+    states = rows.groupBy("deal_id", *SELECTION_COLUMNS).agg(
+        F.max("row_seq").alias("row_seq"), F.max("amount_paid").alias("amount_paid")).repartition("deal_id")
+    states = states.withColumn("placed", F.when(F.col("stage").isNotNull(), F.struct("row_seq", "stage")))
+    for name in SELECTION_COLUMNS:
+        every = F.lit(None).cast("string")
+        chosen = F.when(F.col(name).isNull(), F.array(every)).otherwise(F.array(every, name))
+        states = states.select("*", F.explode(chosen).alias(f"only_{name}"))
+    chosen = [f"only_{name}" for name in SELECTION_COLUMNS]
+    deals = states.groupBy("deal_id", *chosen).agg(
+        F.max("placed")["stage"].alias("stage"), F.coalesce(F.max("amount_paid"), F.lit(0.0)).alias("amount_paid"))
+    totals = deals.groupBy(*chosen).agg(*kpi_totals())
+    return totals.withColumnsRenamed({f"only_{name}": name for name in SELECTION_COLUMNS})
+
+
 def real_paid_deals(deals: DataFrame) -> DataFrame:
     """Buyers' deals: Payment Done above the demo amount, neither trial nor demo."""
     return deals.filter(is_real_paid_deal())

@@ -41,6 +41,34 @@ def campaign_month_spend(rows: DataFrame) -> DataFrame:
         F.avg("spend").alias("spend")))
 
 
+def unusual_campaign_months(spend: DataFrame, months: int = 6, least_months: int = 3,
+                            deviations: float = 3.0, least_change: float = 0.1) -> DataFrame:
+    """Campaign months whose spend left the usual range of the ``months`` calendar months before.
+
+    The usual spend is the median of those months, and the range follows from
+    the median distance to it, so one earlier outlier does not widen it. A
+    month also has to differ by ``least_change`` of the usual spend. Campaigns
+    with fewer than ``least_months`` earlier months in that time are never unusual.
+    """
+
+    def median(values: Column) -> Column:
+        ordered, size = F.sort_array(values), F.size(values)
+        return (F.get(ordered, ((size - 1) / 2).cast("int")) + F.get(ordered, (size / 2).cast("int"))) / 2
+
+    year, month = F.substring("spend_month", 1, 4).cast("int"), F.substring("spend_month", 6, 2).cast("int")
+    real = spend.where(F.col("spend_month").rlike(r"^\d{4}-(0[1-9]|1[0-2])$")).withColumn("_month", year * 12 + month)
+    past = Window.partitionBy("source", "campaign").orderBy("_month").rangeBetween(-months, -1)
+    known = real.withColumn("past", F.collect_list("spend").over(past)).withColumn("months", F.size("past"))
+    usual = F.when(F.col("months") >= least_months, median(F.col("past")))
+    ranges = known.withColumn("usual", usual).withColumn(
+        "spread", F.when(F.col("usual").isNotNull(), median(F.transform("past", lambda value: F.abs(value - F.col("usual"))))))
+    change = F.abs(F.col("spend") - F.col("usual"))
+    # 1.4826 turns a median distance into a standard deviation for normal values.
+    unusual = (change > deviations * 1.4826 * F.col("spread")) & (change > least_change * F.col("usual"))
+    return ranges.select("spend_month", "source", "campaign", "spend", "months", "usual", "spread",
+                         F.coalesce(unusual, F.lit(False)).alias("unusual"))
+
+
 def paid_deals(rows: DataFrame, amount_agg: str = "sum") -> DataFrame:
     """Per deal with Payment Done rows of a positive amount: first attributes of
     those rows and their amount.

@@ -9,12 +9,10 @@ Spark plans as a bounded ``TakeOrderedAndProject`` per partition.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.session import shared_dir
+from salescope.session import scratch_dir
 
 
 def _order(metric: str, key: str, ascending: bool) -> list[Column]:
@@ -36,7 +34,7 @@ def positions(df: DataFrame, order: list[Column], groups: list[str] | None = Non
               else df.repartitionByRange(*keys))
     # The ranges depend on a sample and on how partitions merge at run time, so
     # they are written once and both uses below read the same range numbers.
-    path = shared_dir(df.sparkSession, "ranked", uuid.uuid4().hex)
+    path = f"{scratch_dir(df.sparkSession, 'ranked')}/rows"
     ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
     ranged = df.sparkSession.read.parquet(path)
     local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.operators import attribution as A
 from salescope.operators import deals as D
 from salescope.operators.selection import filter_equals, filter_period
 from salescope.sources import load_deal_rows, output_root
@@ -129,3 +130,14 @@ def open_deal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue to expect from each manager's open deals, by how often their stage led to a win."""
     rows = load_deal_rows(spark, data_dir)
     return D.open_deal_forecast(rows, D.collapse_deals(rows))
+
+
+def deal_kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline KPIs of every filter combination, written for lookup by selection."""
+    return write_and_read(spark, D.deal_kpis_by_selection(load_deal_rows(spark, data_dir)),
+                          output_root(spark, data_dir, "deal_kpis_by_selection"))
+
+
+def next_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which course buyers take after each course, with its share and mean days until then."""
+    return A.next_course(deals_of(spark, data_dir))

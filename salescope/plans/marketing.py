@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.operators import attribution as A
 from salescope.operators import deals as D
 from salescope.operators import marketing as M
 from salescope.operators.selection import filter_equals, filter_period
-from salescope.sources import load_deal_rows, output_root
+from salescope.session import scratch_dir
+from salescope.sources import load_deal_rows
 from salescope.sources.tables import write_and_read
 
 
@@ -52,8 +52,12 @@ def product_frames(spark: SparkSession, data_dir: str) -> MarketingFrames:
     """The same frames over a written deal table: the product jobs use the collapsed
     deals in several branches, which would each collapse the export again."""
     rows = load_deal_rows(spark, data_dir)
-    path = output_root(spark, data_dir, "product_deals", uuid.uuid4().hex)
-    return MarketingFrames(rows, write_and_read(spark, D.collapse_deals(rows), path))
+    return MarketingFrames(rows, written_deals(spark, rows))
+
+
+def written_deals(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The collapsed deals as a table for jobs that read them several times."""
+    return write_and_read(spark, D.collapse_deals(rows), f"{scratch_dir(spark, 'deals')}/deals")
 
 
 def campaign_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +174,13 @@ def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months that the leads created in a month need to earn back that month's ad spend."""
     data = product_frames(spark, data_dir)
     return M.cohort_payback(data.deals, data.spend)
+
+
+def campaign_sales_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales credited to the campaigns that brought the buyer in: by first, last and every touch."""
+    return A.campaign_sales_credit(written_deals(spark, load_deal_rows(spark, data_dir)))
+
+
+def unusual_campaign_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign months with their usual spend and whether they left its range."""
+    return M.unusual_campaign_months(M.campaign_month_spend(load_deal_rows(spark, data_dir)))
