@@ -5,20 +5,27 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from .text import blocks, ranges, strings
+from .text import LOWER, SPACE, blocks, ranges, strings, word_hashes, words
 
 END_OF_WORD = "</w>"
-PLAIN = regex.compile(r"[!-~¡-ÿ]+")
-UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Kinds of bytes; the two bytes of a Latin-1 letter begin with LATIN.
+SIGN, LETTER, DIGIT, ODD = range(4)
+LATIN = 0xC3
+KINDS = np.full(256, ODD, np.uint8)
+KINDS[0x21:0x7F] = SIGN
+KINDS[[ord("'"), ord("<")]] = ODD
+KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = LETTER
+KINDS[ord("0"):ord("9") + 1] = DIGIT
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -27,10 +34,11 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 class WordTokenizer:
     """Token ids of texts for vocabularies that drop white space and mark word ends.
 
-    Such a tokenizer treats every word on its own, so the ids of a word are
-    looked up once and remembered; at most ``limit`` words are held. Words of
-    plain Latin text are split here and only new parts are encoded; all others
-    go through the full tokenizer.
+    Such a tokenizer cuts words into runs of letters, single digits and runs of
+    other signs, and treats each on its own. The ids of a part are found once
+    and remembered under its hash; at most about ``limit`` parts are held.
+    Words with an apostrophe, a special token's sign or letters beyond Latin-1
+    are cut by the full tokenizer, and are one part here.
     """
 
     def __init__(self, model: str, limit: int = 800_000):
@@ -48,41 +56,74 @@ class WordTokenizer:
             self.ends_sentence[number] = (self.ends_word[number]
                                           and token[:-len(END_OF_WORD)][-1:] in (".", "!", "?"))
         self.limit = limit
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        missing = set().union(*split) - self.words.keys()
-        if len(self.words) + len(missing) > self.limit:
-            self.words = {}
-            missing = set().union(*split)
-        self.learn(missing)
-        look = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(look, own)), "<u4") for own in split]
-
-    def learn(self, missing: set[bytes]) -> None:
-        plain, other = {}, []
-        for word in missing:
-            text = word.decode("utf-8", "replace")
-            if PLAIN.fullmatch(text) and "<|" not in text:
-                plain[word] = UNITS.findall(text.lower())
-            else:
-                other.append((word, text))
-        if len(self.parts) > self.limit:
-            self.parts = {}
-        fresh = list({part for parts in plain.values() for part in parts if part not in self.parts})
-        for start in range(0, len(fresh), 1000):
-            some = fresh[start:start + 1000]
-            ids = np.array(self.bare.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            stops = np.flatnonzero(self.ends_word[ids]) + 1
-            self.parts.update(zip(some, (own.tobytes() for own in np.split(ids, stops[:-1])),
-                                  strict=True))
-        for word, parts in plain.items():
-            self.words[word] = b"".join([self.parts[part] for part in parts])
-        for word, text in other:
-            ids = self.full.encode(text, add_special_tokens=False).ids
-            self.words[word] = np.array(ids, "<u4").tobytes()
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[int, int] = {}
+        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The ids of every text of a block."""
+        data, starts, ends, whole = parts(data, offsets)
+        which, hashes = pd.factorize(word_hashes(data, starts, ends))
+        if len(self.numbers) + len(hashes) > self.limit:
+            self.forget()
+        numbers = np.array(list(map(self.numbers.get, hashes.tolist(), repeat(-1))), np.int64)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            example = np.zeros(len(hashes), np.int64)
+            example[which] = np.arange(len(which))
+            example = example[new]
+            order = np.argsort(whole[example], kind="stable")
+            example, new = example[order], new[order]
+            numbers[new] = np.arange(len(self.numbers), len(self.numbers) + len(new))
+            self.numbers.update(zip(hashes[new].tolist(), numbers[new].tolist()))
+            raw = data.tobytes()
+            self.learn([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[example].tolist(), ends[example].tolist())],
+                       len(new) - int(whole[example].sum()))
+        number = numbers[which]
+        sizes = self.bounds[number + 1] - self.bounds[number]
+        places = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(starts, offsets)]
+        return np.split(self.ids[ranges(self.bounds[number], sizes)], places[1:-1])
+
+    def learn(self, found: list[str], plain: int) -> None:
+        """Add the ids of new parts; those after the first ``plain`` are whole words for the full tokenizer."""
+        ids, sizes = [self.ids], []
+        for start in range(0, plain, 1000):
+            coded, = self.bare.encode_batch_fast([" ".join(found[start:min(start + 1000, plain)])], add_special_tokens=False)
+            ids.append(np.array(coded.ids, np.uint32))
+            sizes.append(np.diff(np.flatnonzero(self.ends_word[ids[-1]]), prepend=-1))
+        for word in found[plain:]:
+            ids.append(np.array(self.full.encode(word, add_special_tokens=False).ids, np.uint32))
+            sizes.append([len(ids[-1])])
+        self.ids = np.concatenate(ids)
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))))
+
+
+def parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes in lower case, starts and ends of the parts of all words, and which parts are whole words.
+
+    Whole words keep their case, which special tokens depend on.
+    """
+    starts, ends, _ = words(data, offsets)
+    kinds, lower = KINDS[data], LOWER[data]
+    second = np.flatnonzero(data[:-1] == LATIN) + 1
+    letter = data[second]
+    kinds[second] = kinds[second - 1] = np.where((letter == 0x97) | (letter == 0xB7), SIGN, LETTER)
+    lower[second] += np.where((letter < 0x9F) & (letter != 0x97), 0x20, 0).astype(np.uint8)
+    odd = np.concatenate(([0], np.cumsum(kinds == ODD)))
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:-1] = ((kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)) & ~SPACE[data[1:]] & ~SPACE[data[:-1]]
+    strange = odd[ends] > odd[starts]
+    if strange.any():
+        inside = ranges(starts[strange], (ends - starts)[strange])
+        edge[inside] = False
+        lower[inside] = data[inside]
+    edge[offsets] = False
+    stops = edge.copy()
+    edge[starts], stops[ends] = True, True
+    starts, ends = np.flatnonzero(edge), np.flatnonzero(stops)
+    return lower, starts, ends, odd[ends] > odd[starts]
 
 
 @lru_cache(maxsize=1)
@@ -199,9 +240,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
         packer = Packer(window, sentence_penalty, inside_penalty, grain,
                         TaskContext.get().partitionId() << 40)
         for rows, data, offsets in blocks(batches):
-            raw = data.tobytes()
-            texts = [raw[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-            for name, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(texts), strict=True):
+            for name, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(data, offsets), strict=True):
                 stops = np.flatnonzero(tokenizer.ends_sentence[ids]) + 1
                 yield from packer.add(name, np.append(ids, np.uint32(end_id)), stops)
         if packer.held:
