@@ -8,14 +8,13 @@ last return documents with the columns they came with.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import benchmarks, language, near, packing, substrings
 from salescope.llm.repeats import row_key
-from salescope.session import shared_dir
+from salescope.session import scratch_dir
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -38,8 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document of which nothing is left goes."""
-    left = substrings.remove_repeats(docs).where("n_words = 0 OR n_removed < n_words")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = [name for name in docs.columns if name != "text"]
+    left = substrings.remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("own_columns")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.where("n_words = 0 OR n_removed < n_words").select(
+        *[new.get(name, F.col("own_columns")[name]).alias(name) for name in docs.columns])
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written to the shared folder and reread."""
-    folder = shared_dir(spark, f"corpus-{uuid.uuid4().hex}")
+    folder = scratch_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
