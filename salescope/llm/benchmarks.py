@@ -171,10 +171,11 @@ def best_scores(known: Items, tokens: np.ndarray, first: np.ndarray, text: np.nd
     """Text, item and score of the passages that reach ``least_score``; each seed found
     has its text, its item and where in ``tokens`` that item would begin."""
     sizes = np.diff(known.first)
-    # Seeds of one copy lie near one diagonal: within a quarter of the item's length.
+    # Each inserted or missing word costs half a match, which bounds how far the seeds of one
+    # copy stray from its diagonal.
     order = np.lexsort((begin, item, text))
     text, item, begin = text[order], item[order], begin[order]
-    slack = sizes[item] // 4 + 2
+    slack = np.ceil(MATCH / -GAP * (1 - least_score) * sizes[item]).astype(np.int64)
     fresh = np.ones(len(text), bool)
     fresh[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1])
                  | (begin[1:] - begin[:-1] > slack[1:]))
@@ -183,7 +184,13 @@ def best_scores(known: Items, tokens: np.ndarray, first: np.ndarray, text: np.nd
     text, item, slack = text[head], item[head], slack[head]
     low = np.maximum(begin[head] - slack, first[text])
     high = np.minimum(begin[last] + sizes[item] + slack, first[text + 1])
-    likely = np.zeros(len(head), bool)
+    # Long runs of hits are aligned in pieces that overlap by the longest possible copy.
+    reach = sizes[item] + slack
+    pieces = np.maximum(-(-(high - low - reach) // (4 * reach)), 1)
+    text, item, high, reach = (np.repeat(own, pieces) for own in (text, item, high, reach))
+    low = np.repeat(low, pieces) + 4 * reach * ranges(np.zeros(len(pieces), np.int64), pieces)
+    high = np.minimum(low + 5 * reach, high)
+    likely = np.zeros(len(low), bool)
     for start, stop in portions(sizes[item] + high - low):
         own = slice(start, stop)
         words_in = shared_words(known.words[ranges(known.first[item[own]], sizes[item[own]])], sizes[item[own]],

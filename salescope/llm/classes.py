@@ -7,8 +7,6 @@ share one per ending. Units are grouped into classes, and a token's chance is
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import scratch_dir
 from .text import LOWER, blocks, mix, word_hashes, words
 
 END = np.uint64(0xE4D0F7E87)
@@ -203,7 +201,7 @@ def train(docs: DataFrame, classes: int = 64, own_units: int = 1536, slots: int
     ``own_units`` for the most frequent words and one for each ending.
     """
     spark = docs.sparkSession
-    path = os.path.join(shared_dir(spark), f"word-counts-{uuid.uuid4().hex}")
+    path = f"{scratch_dir(spark, 'word-counts')}/words"
     count_words(docs).write.parquet(path)
     counts = spark.read.parquet(path)
     table = most_frequent(counts, slots, own_units)
@@ -262,7 +260,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(lists), pa.array(hashes[rare].view(np.int64)))],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    path = os.path.join(shared_dir(spark), f"scores-{uuid.uuid4().hex}")
+    path = f"{scratch_dir(spark, 'scores')}/rows"
     (docs.select("doc_id", "text")
      .mapInArrow(run, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
                       "rare array<long>")

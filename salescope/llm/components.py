@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import scratch_dir
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     lineage and survives the loss of executors.
     """
     spark = links.sparkSession
-    folder = os.path.join(shared_dir(spark), f"components-{uuid.uuid4().hex}")
+    folder = scratch_dir(spark, "components")
     both = lambda edges: edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     before = None
@@ -41,5 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError("the links did not settle into stars within 100 rounds")
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

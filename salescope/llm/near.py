@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import scratch_dir
 from .components import components
 from .repeats import row_key
 from .text import LOWER, blocks, mix, ranges, span_hashes, word_hashes, words
@@ -165,7 +163,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
     bucket beyond its limits is cut into blocks, and every two blocks meet.
     """
     spark = docs.sparkSession
-    path = os.path.join(shared_dir(spark), f"shingle-sketches-{uuid.uuid4().hex}")
+    path = f"{scratch_dir(spark, 'shingle-sketches')}/rows"
     sketch(docs, width, percent).write.parquet(path)
     rows = spark.read.parquet(path)
     bands = rows.select("set", F.explode("bands").alias("band"))
@@ -183,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
     texts = (docs.select(row_key().alias("row"), "text").join(lists, "row").dropDuplicates(["row"])
              .select("set", "text", F.explode("buckets").alias("bucket")).select("bucket.*", "set", "text")
              .repartition("leader", "one", "two").sortWithinPartitions("leader", "one", "two"))
-    found = os.path.join(shared_dir(spark), f"near-links-{uuid.uuid4().hex}")
+    found = f"{scratch_dir(spark, 'near-links')}/links"
     verified_links(texts, width, percent).write.parquet(found)
     roots = components(spark.read.parquet(found))
     members = rows.where("n_shingles > 0").join(roots, rows["set"] == roots["node"], "left").select(

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import scratch_dir
 from . import archive, benchmarks, classes, language, near, packing, quality, repetition, substrings, suffixes, vectors
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -99,7 +98,7 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its record reads after a round trip through WARC files."""
-    path = shared_dir(spark, f"archive-{uuid.uuid4().hex}")
+    path = f"{scratch_dir(spark, 'archive')}/pages"
     archive.write(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     return archive.read(spark, path, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

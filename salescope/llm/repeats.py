@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_dir
 from .text import (BYTE_VALUES, blocks, ranges, span_hashes, strings, utf8, window_hashes,
                    window_least, word_hashes, words)
 
@@ -102,7 +103,7 @@ def stretches(units: Units, common: np.ndarray, data: np.ndarray,
             starts[begin] - first[owner[begin]], size, several)
 
 
-def find_stretches(keyed: DataFrame, units: Units, common: np.ndarray) -> DataFrame:
+def find_stretches(keyed: DataFrame, units: Units, common: np.ndarray, with_ids: bool) -> DataFrame:
     shared = keyed.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,8 @@ def find_stretches(keyed: DataFrame, units: Units, common: np.ndarray) -> DataFr
                  pa.array(size.astype(np.int32)), pa.array(twice)],
                 names=["anchor", "print", "row", "doc_id", "start", "size", "twice"])
 
-    return keyed.select("row", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(
+    own_id = F.coalesce("doc_id", F.lit(NO_ID)) if with_ids else F.lit(NO_ID)
+    return keyed.select("row", own_id.alias("doc_id"), "text").mapInArrow(
         run, "anchor long, print long, row long, doc_id long, start int, size int, twice boolean")
 
 
@@ -130,8 +132,8 @@ def repeated_spans(docs: DataFrame, units: Units, earlier_only: bool, judge: Jud
     stretches, all that share a minimiser together.
     """
     keyed = docs.select(row_key().alias("row"), "doc_id", "text")
-    found = find_stretches(keyed, units, common_hashes(keyed, units))
-    origin = F.struct("doc_id") if earlier_only else F.struct("doc_id", "row", "start")
+    found = find_stretches(keyed, units, common_hashes(keyed, units), earlier_only)
+    origin = F.struct("doc_id") if earlier_only else F.struct("row", "start")
     prints = found.groupBy("anchor", "print").agg(
         F.min(origin).alias("first"), F.count("*").alias("copies"), F.max("twice").alias("inner"))
     variants = prints.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("copies").alias("most"),
@@ -147,10 +149,14 @@ def repeated_spans(docs: DataFrame, units: Units, earlier_only: bool, judge: Jud
     else:
         whole = F.col("copies") > 1
         opened = (~whole | (origin == F.col("first"))) & ((F.col("variants") > 1) | F.col("inner"))
-    settled = marked.where(whole).select(
-        "row", F.col("start").alias("begin"), (F.col("start") + F.col("size") - 1 + units.width).alias("end"))
     parts = F.ceil(F.col("variants") / BUCKET_PRINTS).cast("int").alias("parts")
-    lists = (marked.where(opened).select("row", F.struct("anchor", "start", "size", parts).alias("run"))
+    path = f"{scratch_dir(docs.sparkSession, 'stretches')}/marked"
+    (marked.select("row", "anchor", "start", "size", parts, whole.alias("whole"), opened.alias("opened"))
+     .where("whole OR opened").write.parquet(path))
+    marked = docs.sparkSession.read.parquet(path)
+    settled = marked.where("whole").select(
+        "row", F.col("start").alias("begin"), (F.col("start") + F.col("size") - 1 + units.width).alias("end"))
+    lists = (marked.where("opened").select("row", F.struct("anchor", "start", "size", "parts").alias("run"))
              .groupBy("row").agg(F.collect_list("run").alias("runs")))
     waiting = (pack_stretches(keyed.join(lists, "row"), units).repartition("anchor", "part")
                .sortWithinPartitions("anchor", "part"))
