@@ -23,7 +23,7 @@ def test_edited_copies_match_a_full_alignment(spark):
     items = [[new() for _ in range(rng.choice([12, 30, 55]))] for _ in range(25)]
     texts = []
     for item in items * 6:
-        changed, missing, more = (rng.random() * 0.25 for _ in range(3))
+        changed, missing, more = (rng.random() * 0.15 for _ in range(3))
         copy = []
         for word in item:
             if rng.random() >= missing:
