@@ -132,7 +132,9 @@ def repeated_spans(docs: DataFrame, units: Units, earlier_only: bool, judge: Jud
     stretches, all that share a minimiser together.
     """
     keyed = docs.select(row_key().alias("row"), "doc_id", "text")
-    found = find_stretches(keyed, units, common_hashes(keyed, units), earlier_only)
+    spark, folder = docs.sparkSession, scratch_dir(docs.sparkSession, "stretches")
+    find_stretches(keyed, units, common_hashes(keyed, units), earlier_only).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
     origin = F.struct("doc_id") if earlier_only else F.struct("row", "start")
     prints = found.groupBy("anchor", "print").agg(
         F.min(origin).alias("first"), F.count("*").alias("copies"), F.max("twice").alias("inner"))
@@ -150,10 +152,9 @@ def repeated_spans(docs: DataFrame, units: Units, earlier_only: bool, judge: Jud
         whole = F.col("copies") > 1
         opened = (~whole | (origin == F.col("first"))) & ((F.col("variants") > 1) | F.col("inner"))
     parts = F.ceil(F.col("variants") / BUCKET_PRINTS).cast("int").alias("parts")
-    path = f"{scratch_dir(docs.sparkSession, 'stretches')}/marked"
     (marked.select("row", "anchor", "start", "size", parts, whole.alias("whole"), opened.alias("opened"))
-     .where("whole OR opened").write.parquet(path))
-    marked = docs.sparkSession.read.parquet(path)
+     .where("whole OR opened").write.parquet(f"{folder}/marked"))
+    marked = spark.read.parquet(f"{folder}/marked")
     settled = marked.where("whole").select(
         "row", F.col("start").alias("begin"), (F.col("start") + F.col("size") - 1 + units.width).alias("end"))
     lists = (marked.where("opened").select("row", F.struct("anchor", "start", "size", "parts").alias("run"))
