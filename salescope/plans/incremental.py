@@ -12,11 +12,11 @@ from salescope.streaming.deal_table import upsert_in_batches
 
 def upsert_deal_table(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                       batch_of: str = "month") -> DataFrame:
-    """Merge the export into the deal table batch by batch in modified_time order.
+    """Merge the export into the deal table in batches by modified_time.
 
     Without ``table_dir`` a new table is built under the output folder; with
-    it, batches already recorded in that table's merge log are skipped, which
-    is how an interrupted run resumes.
+    it, batches that the table already holds are skipped, which is how an
+    interrupted run resumes.
     """
     table_dir = table_dir or output_root(spark, data_dir, "deal_table", uuid.uuid4().hex[:12])
     return upsert_in_batches(spark, table_dir, read_deal_rows(spark, data_dir), batch_of)

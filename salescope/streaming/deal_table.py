@@ -1,49 +1,35 @@
 """Keep the deal table current by merging export batches into it.
 
-The table stores, next to each deal's values, the ``row_seq`` that chose
-each first or last value. Two partial states of a deal therefore merge
-exactly (smaller sequence wins a "first" value, larger wins a "last" one;
-amounts and flags take the maximum), so merging batches one after another
-ends at the same table as collapsing all rows at once, whatever the order
-in which late rows arrive.
-
-The table is partitioned into buckets of consecutive deal ids. A merge
-rewrites only the buckets its batch touches: it writes them as a new version
-folder, then records the batch, the version and the touched buckets in a merge
-log. The current table is, per bucket, the newest logged version holding that
-bucket. Since deal ids grow with time, a daily batch touches the newest
-buckets plus the few that late rows fall into, not the whole table.
-
-A batch already in the log is skipped, and a merge interrupted before its log
-entry is redone into the same (unlogged, hence unread) version, so a re-run
-neither loses nor double-applies a batch.
+The table is plain Parquet with one partition per merged batch, which holds
+the batch's partial state of each of its deals. Next to each value stands the
+``row_seq`` that chose it, so states merge exactly (smaller sequence wins a
+"first" value, larger wins a "last" one; amounts and flags take the maximum):
+grouping all partitions by deal gives the same table as collapsing all rows at
+once, in whatever order batches and late rows arrive, and merging a batch twice
+changes nothing. A merge writes only its own partition, and the partitions are
+the record of what was merged. ``compact`` folds them into one now and then.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.session import path_exists
 from salescope.operators.deals import LOST, PAYMENT_DONE, is_real_sale
+from salescope.session import path_exists, scratch_dir
 from salescope.sources import curate_deal_rows
+from salescope.sources.schemas import DEAL_ROWS
 
 FIRST_COLUMNS = ["manager", "contact", "source", "campaign", "product"]
 MAX_COLUMNS = ["amount_paid", "is_trial", "is_demo_payment"]
 TABLE_COLUMNS = ["deal_id", "stage", "manager", "contact", "source", "campaign", "product",
                  "amount_paid", "is_trial", "is_demo_payment", "created_time", "is_won",
                  "is_active"]
-LOG = "_merged_batches"
-# Consecutive deal ids per bucket: about a million deals, a few hundred MB of
-# state per bucket file at full scale.
-DEALS_PER_BUCKET = 1 << 20
+COMPACTED = "compacted"
 
 
-def partial_state(rows: DataFrame) -> DataFrame:
-    """Mergeable per-deal state of some curated export rows."""
+def partial_state(rows: DataFrame, *keys: str) -> DataFrame:
+    """Mergeable per-deal state of some curated export rows, per value of ``keys``."""
     seq = F.col("row_seq")
     aggs = [F.max_by("stage", F.when(F.col("stage").isNotNull(), seq)).alias("stage"),
             F.max(F.when(F.col("stage").isNotNull(), seq)).alias("stage_seq")]
@@ -52,7 +38,7 @@ def partial_state(rows: DataFrame) -> DataFrame:
                  F.min(F.when(F.col(c).isNotNull(), seq)).alias(f"{c}_seq")]
     aggs += [F.max(c).alias(c) for c in MAX_COLUMNS]
     aggs.append(F.min("created_time").alias("created_time"))
-    return rows.groupBy("deal_id").agg(*aggs)
+    return rows.groupBy("deal_id", *keys).agg(*aggs)
 
 
 def merge_states(states: DataFrame) -> DataFrame:
@@ -66,107 +52,75 @@ def merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy("deal_id").agg(*aggs)
 
 
-def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = os.path.join(table_dir, LOG)
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+def _states(spark: SparkSession, table_dir: str) -> DataFrame:
+    empty = partial_state(curate_deal_rows(spark.createDataFrame([], DEAL_ROWS)))
+    return spark.read.schema(empty.schema.add("batch", "string")).parquet(table_dir)
 
 
-def _current_parts(log: DataFrame) -> DataFrame:
-    """(version, bucket) pairs that hold each bucket's newest state; at most
-    one row per bucket."""
-    return (log.select("version", F.explode("buckets").alias("bucket"))
-            .groupBy("bucket").agg(F.max("version").alias("version")))
+def _write(states: DataFrame, table_dir: str) -> None:
+    """Replace the partitions that ``states`` has; all others stay as they are."""
+    (states.repartition("batch", "deal_id").sortWithinPartitions("batch", "deal_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_dir))
 
 
-def _current_state(spark: SparkSession, table_dir: str, log: DataFrame) -> DataFrame:
-    data = spark.read.parquet(table_dir)
-    return data.join(F.broadcast(_current_parts(log)), ["version", "bucket"], "left_semi")
+def merged_batches(spark: SparkSession, table_dir: str) -> set[str]:
+    """The batches merged so far."""
+    if not path_exists(spark, table_dir):
+        return set()
+    return {r.batch for r in _states(spark, table_dir).select("batch").distinct().collect()} - {COMPACTED}
 
 
-def merged_versions(spark: SparkSession, table_dir: str) -> dict[str, int]:
-    """Batches recorded in the merge log, with the version each produced."""
-    log = _log(spark, table_dir)
-    if log is None:
-        return {}
-    return {r.batch_id: r.version for r in log.select("batch_id", "version").collect()}
+def merge_batch(spark: SparkSession, table_dir: str, batch_rows: DataFrame, batch_id: str) -> None:
+    """Merge curated export rows of one batch; a batch merged before is replaced."""
+    _write(partial_state(batch_rows).withColumn("batch", F.lit(batch_id)), table_dir)
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch_rows: DataFrame,
-                batch_id: str, deals_per_bucket: int = DEALS_PER_BUCKET,
-                merged: dict[str, int] | None = None) -> int:
-    """Merge curated export rows of one batch into the deal table.
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Fold all batches into one partition, so that reading stays fast.
 
-    Returns the version holding the batch. A batch already merged is not
-    applied again. Only the batch's buckets are read and rewritten.
-    ``merged`` is the merge log as returned by ``merged_versions``; passing it
-    saves re-reading the log, and it is updated in place.
+    The folded state is in place before the batches shrink to one empty row
+    each, which keeps them on record. Since equal states merge into
+    themselves, the table reads the same if the job stops in between.
     """
-    merged = merged_versions(spark, table_dir) if merged is None else merged
-    if batch_id in merged:
-        return merged[batch_id]
-    current = max(merged.values(), default=0)
-    log = _log(spark, table_dir) if merged else None
-    bucket = F.floor(F.col("deal_id") / F.lit(deals_per_bucket)).cast("bigint")
-    incoming = partial_state(batch_rows).withColumn("bucket", bucket)
-    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-    if log is not None and touched:
-        state = (_current_state(spark, table_dir, log)
-                 .filter(F.col("bucket").isin(touched)).drop("version"))
-        incoming = merge_states(state.unionByName(incoming)).withColumn("bucket", bucket)
-    version = current + 1
-    # Static overwrite: a redone merge replaces the whole (unlogged) version.
-    (incoming.repartition("bucket").sortWithinPartitions("deal_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("bucket").parquet(os.path.join(table_dir, f"version={version}")))
-    entry = spark.createDataFrame(
-        [(batch_id, version, touched,
-          dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "batch_id string, version int, buckets array<bigint>, merged_at timestamp_ntz")
-    entry.write.mode("append").parquet(os.path.join(table_dir, LOG))
-    merged[batch_id] = version
-    return version
+    batches = _states(spark, table_dir).select("batch").distinct()
+    folded = f"{scratch_dir(spark, 'folded-deals')}/states"
+    merge_states(_states(spark, table_dir).where("deal_id IS NOT NULL")).write.parquet(f"{folded}/deals")
+    batches.where(F.col("batch") != COMPACTED).write.parquet(f"{folded}/batches")
+    _write(spark.read.parquet(f"{folded}/deals").withColumn("batch", F.lit(COMPACTED)), table_dir)
+    names = spark.read.parquet(f"{folded}/batches")
+    _write(names.select(*[F.lit(None).cast(field.dataType).alias(field.name)
+                          for field in _states(spark, table_dir).schema if field.name != "batch"], "batch"), table_dir)
 
 
 def read_deal_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current deal table with its public columns and outcome flags."""
-    log = _log(spark, table_dir)
-    if log is None:
-        raise FileNotFoundError(f"no batch has been merged into {table_dir}")
-    t = _current_state(spark, table_dir, log)
-    t = t.withColumn("amount_paid", F.coalesce("amount_paid", F.lit(0.0)))
+    deals = merge_states(_states(spark, table_dir).where("deal_id IS NOT NULL"))
+    deals = deals.withColumn("amount_paid", F.coalesce("amount_paid", F.lit(0.0)))
     stage = F.col("stage")
-    return t.select(
+    return deals.select(
         *TABLE_COLUMNS[:-2],
         (is_real_sale() & ~F.coalesce(F.col("is_trial"), F.lit(False))).alias("is_won"),
         (stage.isNull() | ~stage.isin(LOST, PAYMENT_DONE)).alias("is_active"))
 
 
 def upsert_in_batches(spark: SparkSession, table_dir: str, raw_rows: DataFrame,
-                      batch_of: str = "month",
-                      deals_per_bucket: int = DEALS_PER_BUCKET) -> DataFrame:
-    """Merge raw export rows batch by batch in modified_time order.
-
-    ``batch_of`` is ``month`` or ``day`` of modified_time. The rows are first
-    staged once, partitioned by batch (as separate daily exports would
-    arrive), so each merge reads only its own batch; only the list of batches
-    with their row counts reaches the driver. Rows without modified_time form
-    a batch of their own.
+                      batch_of: str = "month") -> DataFrame:
+    """Merge raw export rows in batches by modified_time that are not merged yet.
+
+    ``batch_of`` is ``month`` or ``day``; rows without a time form a batch of
+    their own. A batch is named with its number of rows and the last of them,
+    so a period that has grown is merged again. All open batches are written by
+    one job; only the names of batches reach the driver.
     """
     fmt = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}[batch_of]
-    staging = os.path.join(table_dir, "_staged_batches")
     rows = curate_deal_rows(raw_rows).withColumn(
-        "batch", F.coalesce(F.date_format("modified_time", fmt), F.lit("undated")))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("batch").parquet(staging))
-    staged = spark.read.parquet(staging)
-    batches = staged.groupBy("batch").agg(F.count("*").alias("n"), F.max("row_seq").alias("last")).collect()
-    merged = merged_versions(spark, table_dir)
-    for batch in sorted(batches, key=lambda r: r.batch):
-        # Merging rows again is harmless, so a period that has grown is merged anew.
-        name = f"{batch.batch}:{batch.n}:{batch.last}"
-        if name not in merged:
-            merge_batch(spark, table_dir, staged.filter(F.col("batch") == batch.batch).drop("batch"),
-                        name, deals_per_bucket, merged)
+        "period", F.coalesce(F.date_format("modified_time", fmt), F.lit("undated")))
+    name = F.concat_ws(":", "period", F.count("*"), F.max("row_seq"))
+    batches = rows.groupBy("period").agg(name.alias("batch"))
+    done = merged_batches(spark, table_dir)
+    names = [r for r in batches.collect() if r.batch not in done]
+    if names:
+        waiting = spark.createDataFrame(names, batches.schema)
+        # One row per open period.
+        _write(partial_state(rows.join(F.broadcast(waiting), "period"), "batch"), table_dir)
     return read_deal_table(spark, table_dir)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salescope.operators import deals as D
 from salescope.sources import curate_deal_rows
 from salescope.streaming import jobs
-from salescope.streaming.deal_table import merge_batch, read_deal_table, upsert_in_batches
+from salescope.streaming.deal_table import (compact, merge_batch, merged_batches, read_deal_table,
+                                           upsert_in_batches)
 from tests.builders import WORKED_EXAMPLE, raw_calls, raw_deal_rows
 
 # Made-up call log split into three exports; call 3 is re-exported in the
@@ -64,25 +65,31 @@ def test_merge_is_idempotent_and_order_free(spark):
     table = fresh()
     rows = curate_deal_rows(raw_deal_rows(spark))
     late_first = [rows.filter("row_seq >= 6"), rows.filter("row_seq < 6")]
-    v1 = merge_batch(spark, table, late_first[0], "b1", deals_per_bucket=2)
-    assert merge_batch(spark, table, late_first[0], "b1", deals_per_bucket=2) == v1
-    merge_batch(spark, table, late_first[1], "b2", deals_per_bucket=2)
+    for _ in range(2):
+        merge_batch(spark, table, late_first[0], "b1")
+    merge_batch(spark, table, late_first[1], "b2")
     got = read_deal_table(spark, table)
     want = D.collapse_deals(rows).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_merge_rewrites_only_touched_buckets(spark):
+def test_merge_writes_only_its_own_batch_until_compacted(spark):
     table = fresh()
     rows = curate_deal_rows(raw_deal_rows(spark))
-    merge_batch(spark, table, rows.filter("deal_id <= 4"), "early", deals_per_bucket=2)
-    merge_batch(spark, table, rows.filter("deal_id > 4"), "late", deals_per_bucket=2)
-    written = sorted(p for p in os.listdir(os.path.join(table, "version=2"))
-                     if p.startswith("bucket="))
-    assert written == ["bucket=2", "bucket=3", "bucket=4"]
-    got = read_deal_table(spark, table)
-    want = D.collapse_deals(rows).select(*got.columns)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    files = lambda: {os.path.join(where, name) for where, _, names in os.walk(table) for name in names if "batch=" in where}
+    merge_batch(spark, table, rows.filter("row_seq % 2 = 0"), "2024")
+    before = files()
+    merge_batch(spark, table, rows.filter("row_seq % 2 = 1"), "007")
+    assert before < files()
+    want = D.collapse_deals(rows)
+    for _ in range(2):
+        assert merged_batches(spark, table) == {"2024", "007"}
+        got = read_deal_table(spark, table)
+        assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+        compact(spark, table)
+    merge_batch(spark, table, rows.filter("row_seq % 2 = 1"), "007")
+    assert read_deal_table(spark, table).exceptAll(want.select(*got.columns)).count() == 0
+    assert spark.read.parquet(table).where("batch = '2024' AND deal_id IS NOT NULL").count() == 0
 
 
 def test_upsert_resumes_after_partial_run(spark):
@@ -91,8 +98,8 @@ def test_upsert_resumes_after_partial_run(spark):
     from datetime import datetime
     raw = raw_deal_rows(spark, modified=[datetime.fromisoformat(m) for m in modified])
     first = raw.filter(F.month("modified_time") == 1)
-    upsert_in_batches(spark, table, first, deals_per_bucket=3)    # a run that stopped early
-    got = upsert_in_batches(spark, table, raw, deals_per_bucket=3)  # the resumed run
+    upsert_in_batches(spark, table, first)    # a run that stopped early
+    got = upsert_in_batches(spark, table, raw)  # the resumed run
     want = D.collapse_deals(curate_deal_rows(raw)).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
