@@ -6,7 +6,7 @@ city, month and language level with the country named and revenue added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import round_half_even
@@ -14,6 +14,9 @@ from salescope.operators.ranking import top_k
 
 # The map shows at most this many cities once the selection has more rows.
 MAP_CITY_CAP = 500
+EARTH_RADIUS_KM = 6371.0
+# Centre places that one town is compared with at a time.
+PLACES_PER_BLOCK = 1000
 # Map centre used when no country is chosen.
 WORLD_CENTER = (30.0, 20.0)
 
@@ -143,3 +146,51 @@ def top_cities(geo: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` cities with most deals, ranked."""
     cities = summary_by(geo, "city").drop("cities")
     return top_k(cities, "deals", "city", k)
+
+
+def _unit_vector(lat: str, lng: str) -> list[Column]:
+    """Coordinates of a place on the unit sphere."""
+    north, east = F.radians(lat), F.radians(lng)
+    return [(F.cos(north) * F.cos(east)).alias("x"), (F.cos(north) * F.sin(east)).alias("y"), F.sin(north).alias("z")]
+
+
+def nearest_centres(places: DataFrame, centres: DataFrame) -> DataFrame:
+    """``lat, lng, centre, km``: the centre nearest to every place, ties by name.
+
+    ``places`` has distinct ``lat, lng`` and ``centres`` distinct ``city, lat,
+    lng``. Distances follow from straight lines between points on the sphere,
+    so the date line and the poles need no special care. Centres are packed in
+    blocks, and every place is compared with one block after another.
+    """
+    blocks = F.ceil(centres.agg(F.count("*")).scalar() / PLACES_PER_BLOCK).cast("long")
+    packed = (centres.select(F.pmod(F.xxhash64("city", "lat", "lng"), F.greatest(blocks, F.lit(1))).alias("block"), "city",
+                             *_unit_vector("lat", "lng"))
+              .groupBy("block").agg(F.collect_list(F.struct("city", "x", "y", "z")).alias("known")))
+    asked = places.select("lat", "lng", *_unit_vector("lat", "lng"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
+
+    def gap(own: Column) -> Column:
+        return F.struct(sum((F.col(axis) - own[axis]) * (F.col(axis) - own[axis]) for axis in "xyz").alias("gap"), own["city"].alias("city"))
+
+    best = (asked.join(packed, "block").select("lat", "lng", F.array_min(F.transform("known", gap)).alias("best"))
+            .groupBy("lat", "lng").agg(F.min("best").alias("best")))
+    angle = 2 * F.asin(F.least(F.sqrt("best.gap") / 2, F.lit(1.0)))
+    return best.select("lat", "lng", F.col("best.city").alias("centre"), (EARTH_RADIUS_KM * angle).alias("km"))
+
+
+def city_catchments(geo: DataFrame, k: int = MAP_CITY_CAP) -> DataFrame:
+    """Deals, conversion and revenue of the ``k`` largest cities with all smaller towns around them.
+
+    Every town counts for its nearest centre. Rows without usable coordinates
+    that are in no centre form one row with a NULL centre.
+    """
+    sizes = geo.where("city IS NOT NULL").groupBy("city").agg(F.sum("deal_count").alias("size"))
+    # At most k rows.
+    largest = F.broadcast(sizes.orderBy(F.desc("size"), "city").limit(k).select("city", F.col("city").alias("own_centre")))
+    rows = geo.join(largest, "city", "left")
+    usable = rows.where("lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180")
+    nearest = nearest_centres(usable.where("own_centre IS NULL").select("lat", "lng").distinct(),
+                              usable.where("own_centre IS NOT NULL").select("city", "lat", "lng").distinct())
+    placed = rows.join(nearest, ["lat", "lng"], "left").withColumn("km", F.when(F.col("own_centre").isNotNull(), 0.0).otherwise(F.col("km")))
+    found = placed.groupBy(F.coalesce("own_centre", "centre").alias("centre")).agg(*_summary_aggs(), F.max("km").alias("farthest_km"))
+    return _conversion(found.withColumnRenamed("cities", "towns")).select(
+        "centre", "towns", "deals", "successes", "revenue", "conversion_pct", "farthest_km")

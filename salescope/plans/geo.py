@@ -67,3 +67,8 @@ def language_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cities with most deals, with successes, revenue and conversion."""
     return G.top_cities(load_geo(spark, data_dir))
+
+
+def city_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals, conversion and revenue per large city, the towns nearest to it included."""
+    return G.city_catchments(load_geo(spark, data_dir))
