@@ -6,8 +6,9 @@ the batch's partial state of each of its deals. Next to each value stands the
 "first" value, larger wins a "last" one; amounts and flags take the maximum):
 grouping all partitions by deal gives the same table as collapsing all rows at
 once, in whatever order batches and late rows arrive, and merging a batch twice
-changes nothing. A merge writes only its own partition, and the partitions are
-the record of what was merged. ``compact`` folds them into one now and then.
+changes nothing. A merge only adds files to its own partition, and the
+partitions are the record of what was merged. ``compact`` folds them into a new
+table with a single state per deal now and then.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.deals import LOST, PAYMENT_DONE, is_real_sale
-from salescope.session import path_exists, scratch_dir
+from salescope.session import path_exists
 from salescope.sources import curate_deal_rows
 from salescope.sources.schemas import DEAL_ROWS
 
@@ -57,10 +58,9 @@ def _states(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(empty.schema.add("batch", "string")).parquet(table_dir)
 
 
-def _write(states: DataFrame, table_dir: str) -> None:
-    """Replace the partitions that ``states`` has; all others stay as they are."""
-    (states.repartition("batch", "deal_id").sortWithinPartitions("batch", "deal_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_dir))
+def _add(states: DataFrame, table_dir: str) -> None:
+    (states.repartition("batch", "deal_id").sortWithinPartitions("batch", "deal_id")
+     .write.mode("append").partitionBy("batch").parquet(table_dir))
 
 
 def merged_batches(spark: SparkSession, table_dir: str) -> set[str]:
@@ -71,25 +71,20 @@ def merged_batches(spark: SparkSession, table_dir: str) -> set[str]:
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch_rows: DataFrame, batch_id: str) -> None:
-    """Merge curated export rows of one batch; a batch merged before is replaced."""
-    _write(partial_state(batch_rows).withColumn("batch", F.lit(batch_id)), table_dir)
+    """Merge curated export rows of one batch. Merging it again changes nothing."""
+    _add(partial_state(batch_rows).withColumn("batch", F.lit(batch_id)), table_dir)
 
 
-def compact(spark: SparkSession, table_dir: str) -> None:
-    """Fold all batches into one partition, so that reading stays fast.
+def compact(spark: SparkSession, table_dir: str, new_dir: str) -> None:
+    """Write the table to a new folder with one state per deal, so that reading stays fast.
 
-    The folded state is in place before the batches shrink to one empty row
-    each, which keeps them on record. Since equal states merge into
-    themselves, the table reads the same if the job stops in between.
+    One empty row for each batch keeps it on record. Merging goes on in the new
+    folder; the old one is left as it is.
     """
-    batches = _states(spark, table_dir).select("batch").distinct()
-    folded = f"{scratch_dir(spark, 'folded-deals')}/states"
-    merge_states(_states(spark, table_dir).where("deal_id IS NOT NULL")).write.parquet(f"{folded}/deals")
-    batches.where(F.col("batch") != COMPACTED).write.parquet(f"{folded}/batches")
-    _write(spark.read.parquet(f"{folded}/deals").withColumn("batch", F.lit(COMPACTED)), table_dir)
-    names = spark.read.parquet(f"{folded}/batches")
-    _write(names.select(*[F.lit(None).cast(field.dataType).alias(field.name)
-                          for field in _states(spark, table_dir).schema if field.name != "batch"], "batch"), table_dir)
+    states = _states(spark, table_dir)
+    folded = merge_states(states.where("deal_id IS NOT NULL")).withColumn("batch", F.lit(COMPACTED))
+    batches = states.where(F.col("batch") != COMPACTED).select("batch").distinct()
+    _add(folded.unionByName(batches, allowMissingColumns=True), new_dir)
 
 
 def read_deal_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -122,5 +117,5 @@ def upsert_in_batches(spark: SparkSession, table_dir: str, raw_rows: DataFrame,
     if names:
         waiting = spark.createDataFrame(names, batches.schema)
         # One row per open period.
-        _write(partial_state(rows.join(F.broadcast(waiting), "period"), "batch"), table_dir)
+        _add(partial_state(rows.join(F.broadcast(waiting), "period"), "batch"), table_dir)
     return read_deal_table(spark, table_dir)

@@ -76,7 +76,8 @@ def test_merge_is_idempotent_and_order_free(spark):
 def test_merge_writes_only_its_own_batch_until_compacted(spark):
     table = fresh()
     rows = curate_deal_rows(raw_deal_rows(spark))
-    files = lambda: {os.path.join(where, name) for where, _, names in os.walk(table) for name in names if "batch=" in where}
+    first = table
+    files = lambda: {os.path.join(where, name) for where, _, names in os.walk(first) for name in names if "batch=" in where}
     merge_batch(spark, table, rows.filter("row_seq % 2 = 0"), "2024")
     before = files()
     merge_batch(spark, table, rows.filter("row_seq % 2 = 1"), "007")
@@ -86,10 +87,12 @@ def test_merge_writes_only_its_own_batch_until_compacted(spark):
         assert merged_batches(spark, table) == {"2024", "007"}
         got = read_deal_table(spark, table)
         assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
-        compact(spark, table)
+        compact(spark, table, f"{table}-compact")
+        table += "-compact"
     merge_batch(spark, table, rows.filter("row_seq % 2 = 1"), "007")
     assert read_deal_table(spark, table).exceptAll(want.select(*got.columns)).count() == 0
     assert spark.read.parquet(table).where("batch = '2024' AND deal_id IS NOT NULL").count() == 0
+    assert files() > before
 
 
 def test_upsert_resumes_after_partial_run(spark):
