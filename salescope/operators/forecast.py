@@ -8,33 +8,30 @@ zero. Calls are grouped per (manager, weekday) before anything is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def call_volume_forecast(calls: DataFrame, horizon_days: int = 28, half_life_weeks: float = 8.0,
-                         least_share: float = 0.1) -> DataFrame:
+                         today: Column | None = None) -> DataFrame:
     """``manager, forecast_date, weekday, forecast_calls`` for the days after the log's last one.
 
     Every manager with a call gets a forecast. Repeated exports of a call count
-    once. The last day is the latest with at least ``least_share`` of a usual
-    day's calls, so that a few calls dated in the future do not move it; later
-    calls are left out.
+    once. Calls dated after ``today`` (default: the current date) are mistakes and
+    left out; a quiet day at the end of the log counts like any other.
     """
+    today = F.current_date() if today is None else today
     dated = (calls.filter(F.col("call_start").isNotNull() & F.col("manager").isNotNull())
+             .where(F.to_date("call_start") <= today)
              .dropDuplicates(["call_id"])
              .groupBy("manager", F.to_date("call_start").alias("day"))
              .agg(F.count(F.lit(1)).alias("calls")))
-    daily = dated.groupBy("day").agg(F.sum("calls").alias("calls"))
-    usual = daily.select(F.median("calls")).scalar()
-    first, last = (daily.where(F.col("calls") >= usual * least_share).select(end("day")).scalar()
-                   for end in (F.min, F.max))
+    first, last = (dated.select(end("day")).scalar() for end in (F.min, F.max))
     decay = 0.5 ** (1 / half_life_weeks)
     weeks = F.floor(F.datediff(last, first) / 7) + 1
     total = (1 - F.pow(F.lit(decay), weeks)) / (1 - decay)
     age = F.floor(F.datediff(last, "day") / 7)
-    per_weekday = (dated.where(F.col("day").between(first, last))
-                   .groupBy("manager", (F.weekday("day") + 1).alias("day_index"))
+    per_weekday = (dated.groupBy("manager", (F.weekday("day") + 1).alias("day_index"))
                    .agg(F.sum(F.col("calls") * F.pow(F.lit(decay), age)).alias("weighted"))
                    .select("manager", "day_index", (F.col("weighted") / total).alias("mean_calls")))
     days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))

@@ -99,3 +99,12 @@ def test_sketches_count_empty_text(spark):
     rows = spark.createDataFrame([("2024-01", ""), ("2024-01", "a"), ("2024-01", None)],
                                  "created_month string, contact string")
     assert K.approx_distinct_contacts_by_month(rows).first().contacts == 2
+
+
+def test_forecast_counts_a_quiet_end_but_no_future_dates(spark):
+    # Twenty calls a day for four weeks, then a single one, and one dated far ahead.
+    days = [f"2024-01-{1 + k:02d}" for k in range(28) for _ in range(20)] + ["2024-01-29", "2999-01-01"]
+    rows = [(k, f"{day} 10:00:00", "A", "Outbound", 5.0, None) for k, day in enumerate(days)]
+    got = FC.call_volume_forecast(curate_calls(raw_calls(spark, rows)), horizon_days=7).collect()
+    assert [str(r.forecast_date) for r in sorted(got)] == [f"2024-{day}" for day in ("01-30", "01-31", "02-01", "02-02", "02-03", "02-04", "02-05")]
+    assert {r.weekday: r.forecast_calls < 18 for r in got}["Monday"]
