@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
@@ -18,6 +18,8 @@ from .text import LOWER, blocks, mix, ranges, span_hashes, word_hashes, words
 ROWS = 5
 MISS_CHANCE = 1e-10
 GROUP = 64
+GUIDES = 16
+SALTS = 64
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,33 +46,44 @@ def band_count(percent: int) -> int:
     return math.ceil(math.log(MISS_CHANCE) / math.log(1 - (percent / 100) ** ROWS))
 
 
-def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def sketch(docs: DataFrame, width: int, percent: int, exact: bool = False) -> DataFrame:
     """Per row: its key, the size and a hash of its shingle set, and keys of its bands.
 
-    A band joins the least of ``ROWS`` reorderings of the shingles.
+    A band joins the least of ``ROWS`` reorderings of the shingles. With ``exact``
+    the keys are the set's least shingles instead, so many that two sets of this
+    similarity must share one: more than the rest of a set is too little overlap.
     """
     bands = band_count(percent)
     factors = np.random.default_rng(5).integers(2**31, size=bands * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
+    def record(rows: pa.RecordBatch, size: np.ndarray, whole: np.ndarray, counts: np.ndarray,
+               keys: np.ndarray) -> pa.RecordBatch:
+        lists = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [rows.column(0), rows.column(1), pa.array(size), pa.array(whole.view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(lists), pa.array(keys.view(np.int64)))],
+            names=["row", "doc_id", "n_shingles", "set", "bands"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             hashes, first = shingles(data, offsets, width)
             size = np.diff(first)
+            whole = np.zeros(len(size), np.uint64)
             full = np.flatnonzero(size)
+            if len(full):
+                whole[full] = mix(np.add.reduceat(mix(hashes), first[:-1][full]) + size[full].astype(np.uint64))
+            if exact:
+                counts = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
+                yield record(rows, size, whole, counts, hashes[ranges(first[:-1], counts)])
+                continue
             keys = np.zeros((len(full), bands), np.uint64)
-            whole = np.zeros(len(size), np.uint64)
             if len(full):
                 starts = first[:-1][full]
-                whole[full] = mix(np.add.reduceat(mix(hashes), starts) + size[full].astype(np.uint64))
                 high = (hashes >> np.uint64(32)).astype(np.uint32)
                 for k, factor in enumerate(factors):
                     least = np.minimum.reduceat(high * factor, starts)
                     keys[:, k // ROWS] = mix(keys[:, k // ROWS] + least + np.uint64(k + 1))
-            lists = np.concatenate(([0], np.cumsum(np.where(size > 0, bands, 0)))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), pa.array(size), pa.array(whole.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(lists), pa.array(keys.ravel().view(np.int64)))],
-                names=["row", "doc_id", "n_shingles", "set", "bands"])
+            yield record(rows, size, whole, np.where(size > 0, bands, 0), keys.ravel())
 
     return docs.select(row_key().alias("row"), "doc_id", "text").mapInArrow(
         run, "row long, doc_id long, n_shingles long, set long, bands array<long>")
@@ -148,8 +161,8 @@ def verified_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.select("leader", "one", "two", "set", "text").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
-                    bucket_rows: int = 1000, bucket_shingles: int = 500_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85, bucket_rows: int = 1000,
+                    bucket_shingles: int = 500_000, exact: bool = False) -> DataFrame:
     """``row, doc_id, n_shingles, component_id, first_row`` for every row of ``docs``.
 
     ``first_row`` is the key of the group's row with the smallest id, the one to
@@ -159,31 +172,72 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85,
     the smallest unless all are NULL.
 
     Equal sets count as one. Sets that share a band meet in the bucket of the
-    smallest set with that band, where links are verified on whole texts. A
-    bucket beyond its limits is cut into blocks, and every two blocks meet.
+    smallest set with that band, where links are verified on whole texts. ``exact``
+    finds every link for certain instead of missing one in 1e10, at a cost that
+    grows with the length of texts and with phrases that unlike texts share.
+
+    A bucket beyond its limits is cut into blocks. Each is linked within itself
+    and with a few guides that visit all blocks, which ties most of a large group
+    together. Only sets that are still apart from the bucket's largest group then
+    meet the other blocks.
     """
     spark = docs.sparkSession
-    path = f"{scratch_dir(spark, 'shingle-sketches')}/rows"
-    sketch(docs, width, percent).write.parquet(path)
-    rows = spark.read.parquet(path)
+    folder = scratch_dir(spark, "near-duplicates")
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    rows = kept(sketch(docs, width, percent, exact), "rows")
     bands = rows.select("set", F.explode("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader <> last")
-    meetings = bands.join(leaders.drop("last"), "band").select("set", "leader").distinct()
     one = rows.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("row"), F.max("n_shingles").alias("size"))
-    meetings = meetings.join(one, "set")
-    blocks_of = (meetings.groupBy("leader").agg(F.greatest(
-        F.ceil(F.count("*") / bucket_rows), F.ceil(F.sum("size") / bucket_shingles)).cast("int").alias("blocks")))
-    block = F.pmod("set", F.col("blocks")).cast("int")
-    placed = (meetings.join(blocks_of, "leader")
-              .select("leader", "set", "row", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-              .select("leader", "set", "row", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
-    lists = placed.groupBy("row").agg(F.first("set").alias("set"), F.collect_list(F.struct("leader", "one", "two")).alias("buckets"))
-    texts = (docs.select(row_key().alias("row"), "text").join(lists, "row").dropDuplicates(["row"])
-             .select("set", "text", F.explode("buckets").alias("bucket")).select("bucket.*", "set", "text")
-             .repartition("leader", "one", "two").sortWithinPartitions("leader", "one", "two"))
-    found = f"{scratch_dir(spark, 'near-links')}/links"
-    verified_links(texts, width, percent).write.parquet(found)
-    roots = components(spark.read.parquet(found))
+    meetings = kept(bands.join(leaders.drop("last"), "band").select("set", "leader").distinct().join(one, "set")
+                    .withColumn("salt", F.pmod("set", F.lit(SALTS)).cast("int")), "meetings")
+
+    def pieces(count: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(count / bucket_rows), F.ceil(size / bucket_shingles)).cast("int")
+
+    def salted(buckets: DataFrame) -> DataFrame:
+        """One row per salt, so that the sets of a large bucket find it in many tasks."""
+        return buckets.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+
+    def linked(places: DataFrame, name: str) -> DataFrame:
+        """Verified links between the sets placed in the same ``leader, one, two``."""
+        lists = places.groupBy("row").agg(F.first("set").alias("set"),
+                                          F.collect_list(F.struct("leader", "one", "two")).alias("places"))
+        texts = (docs.select(row_key().alias("row"), "text").join(lists, "row").dropDuplicates(["row"])
+                 .select("set", "text", F.explode("places").alias("place")).select("place.*", "set", "text")
+                 .repartition("leader", "one", "two").sortWithinPartitions("leader", "one", "two"))
+        return kept(verified_links(texts, width, percent), name)
+
+    large = (meetings.groupBy("leader").agg(F.count("*").alias("sets"), pieces(F.count("*"), F.sum("size")).alias("blocks"))
+             .where("blocks > 1"))
+    guide = F.pmod(F.xxhash64("set"), F.greatest(F.lit(1), F.floor(F.col("sets") / GUIDES))) == 0
+    block = (F.when(F.col("blocks").isNull(), F.array(F.lit(0)))
+             .when(guide, F.sequence(F.lit(0), F.col("blocks") - 1))
+             .otherwise(F.array(F.pmod("set", F.col("blocks")).cast("int"))))
+    places = (meetings.join(salted(large), ["leader", "salt"], "left")
+              .select("leader", "set", "row", F.explode(block).alias("one")).withColumn("two", F.col("one")))
+    roots = components(linked(places, "links"))
+
+    inside = (meetings.join(salted(large), ["leader", "salt"]).join(roots, F.col("set") == F.col("node"), "left")
+              .select("leader", "salt", "set", "row", "size", F.coalesce("root", "set").alias("root")))
+    groups = inside.groupBy("leader", "root").agg(F.count("*").alias("sets"), F.sum("size").alias("size"))
+    split = kept(groups.groupBy("leader").agg(F.max(F.struct("sets", "size", "root")).alias("main"),
+                                              F.sum("sets").alias("sets"), F.sum("size").alias("size"))
+                 .where("sets > main.sets")
+                 .select("leader", F.col("main.root").alias("main"),
+                         pieces(F.col("sets") - F.col("main.sets"), F.col("size") - F.col("main.size")).alias("apart"),
+                         pieces(F.col("main.sets"), F.col("main.size")).alias("together")), "split")
+    if not split.isEmpty():
+        alone = F.col("root") != F.col("main")
+        own = F.when(alone, F.pmod("set", F.col("apart"))).otherwise(F.col("apart") + F.pmod("set", F.col("together")))
+        others = F.sequence(F.lit(0), F.col("apart") - 1 + F.when(alone, F.col("together")).otherwise(0))
+        places = (inside.join(salted(split), ["leader", "salt"])
+                  .select("leader", "set", "row", own.cast("int").alias("own"), F.explode(others).alias("other"))
+                  .select("leader", "set", "row", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+        roots = components(linked(places, "more-links").union(roots.select("node", "root")))
     members = rows.where("n_shingles > 0").join(roots, rows["set"] == roots["node"], "left").select(
         "row", "doc_id", "n_shingles", F.coalesce("root", "set").alias("root"))
     named_first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")

@@ -86,8 +86,9 @@ def test_repeated_bytes_of_a_line_that_follows_itself(spark):
     same([(r.doc_id, r.n_removed) for r in left.collect()], [(k, len(text)) for k, text in enumerate(texts)])
 
 
-@pytest.mark.parametrize("width, percent, limit", [(4, 85, 1000), (4, 85, 3), (5, 80, 1000)])
-def test_near_duplicates_match_brute_force(spark, docs, width, percent, limit):
+@pytest.mark.parametrize("width, percent, limit, exact", [
+    (4, 85, 1000, False), (4, 85, 3, False), (5, 80, 1000, False), (4, 85, 1000, True), (4, 60, 2, True)])
+def test_near_duplicates_match_brute_force(spark, docs, width, percent, limit, exact):
     data = rows()
     sets = []
     for _, text, *_ in data:
@@ -100,7 +101,7 @@ def test_near_duplicates_match_brute_force(spark, docs, width, percent, limit):
                 group = [group[b] if g == group[a] else g for g in group]
     least = {g: min((d[0] for d, h in zip(data, group) if h == g and d[0] is not None), default=None) for g in group}
     want = [(d[0], len(s), least[g]) for d, s, g in zip(data, sets, group)]
-    got = near.near_duplicates(docs, width, percent, bucket_rows=limit)
+    got = near.near_duplicates(docs, width, percent, bucket_rows=limit, exact=exact)
     same([(r.doc_id, r.n_shingles, r.component_id) for r in got.collect()], want)
 
 
