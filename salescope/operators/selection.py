@@ -77,7 +77,7 @@ def facet_values(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return positions(out, [F.col("value").asc()], groups=["facet"]) \
+    return positions(out, [F.col("value")], groups=["facet"]) \
         .select("facet", "value", "position")
 
 

@@ -71,7 +71,7 @@ def with_row_numbers(raw: DataFrame) -> DataFrame:
     part 100000 follows part 99999) and with the row's place in it."""
     placed = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.row_index").alias("_index"))
-    files = positions(placed.select("_file").distinct(), [F.length("_file").asc(), F.col("_file").asc()],
+    files = positions(placed.select("_file").distinct(), [F.length("_file"), F.col("_file")],
                       name="_place")
     # One row per file: never more than the list of files from which the scan is planned.
     seq = F.shiftleft(F.col("_place").cast("long"), FILE_ROWS_BITS) + F.col("_index")

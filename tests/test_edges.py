@@ -192,7 +192,7 @@ def test_distributed_positions_match_a_window(spark):
             for i in range(500)]
     df = spark.createDataFrame(rows, "g string, m int, k int")
     order = [F.col("m").desc_nulls_last(), F.col("k").asc()]
-    got = positions(df, order, groups=["g"], partitions=7).collect()
+    got = positions(df, [F.col("m").isNull(), -F.col("m"), F.col("k")], groups=["g"]).collect()
     want = df.select(F.row_number().over(Window.partitionBy("g").orderBy(*order))
                      .alias("position"), "g", "m", "k").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
