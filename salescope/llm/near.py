@@ -239,9 +239,13 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85, bucket_r
                   .select("leader", "set", "row", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
         roots = components(linked(places, "more-links").union(roots.select("node", "root")))
     members = rows.where("n_shingles > 0").join(roots, rows["set"] == roots["node"], "left").select(
-        "row", "doc_id", "n_shingles", F.coalesce("root", "set").alias("root"))
+        "row", "doc_id", "n_shingles", F.coalesce("root", "set").alias("root"),
+        F.pmod("row", F.lit(SALTS)).alias("salt"))
     named_first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    least = members.groupBy("root").agg(F.min(named_first).alias("least"))
-    return members.join(least, "root").select(
+    # The smallest row of a group reaches its members by salt, so that a large group is spread over many tasks.
+    least = (members.groupBy("root", "salt").agg(F.min(named_first).alias("least"))
+             .groupBy("root").agg(F.min("least").alias("least"), F.collect_set("salt").alias("salts"))
+             .select("root", "least", F.explode("salts").alias("salt")))
+    return members.join(least, ["root", "salt"]).select(
         "row", "doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("first_row")).union(
         rows.where("n_shingles = 0").select("row", "doc_id", "n_shingles", "doc_id", "row"))
