@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-EPOCH = "epoch"
 from salescope.session import path_exists
 
+EPOCH = "epoch"
+COMPACTED = -1
+
 
 def epoch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``epoch=<id>``.
@@ -47,6 +48,19 @@ def latest_per_key(spark: SparkSession, table_dir: str, key: list[str],
         .select(*[c for c in table.columns if c != EPOCH])
 
 
+def compact_epochs(spark: SparkSession, table_dir: str, new_dir: str, key: list[str],
+                   schema: StructType) -> None:
+    """Write the current value of every key to a new table, so that reads stop growing
+    with the age of the stream.
+
+    Run it between two runs of the stream, which then goes on with ``new_dir`` and
+    its old checkpoint. The rows lie before epoch 0: a later epoch, also the last
+    one when it is replayed, adds to them and wins. The old table is left as it is.
+    """
+    (latest_per_key(spark, table_dir, key, schema).withColumn(EPOCH, F.lit(COMPACTED).cast("bigint"))
+     .write.partitionBy(EPOCH).parquet(new_dir))
+
+
 def run_available(spark: SparkSession, query_builder, checkpoint_dir: str,
                   state_partitions: int | None = None):
     """Start a query that processes all available input, then stops.

@@ -10,6 +10,7 @@ from salescope.sources import curate_deal_rows
 from salescope.streaming import jobs
 from salescope.streaming.deal_table import (compact, merge_batch, merged_batches, read_deal_table,
                                            upsert_in_batches)
+from salescope.streaming.epochs import compact_epochs
 from tests.builders import WORKED_EXAMPLE, raw_calls, raw_deal_rows
 
 # Made-up call log split into three exports; call 3 is re-exported in the
@@ -61,6 +62,24 @@ def test_deal_state_across_batches_equals_collapse(spark):
     assert sum(g.rows for g in got.values()) == raw.count()
 
 
+def test_a_stream_goes_on_after_its_table_was_compacted(spark):
+    run = fresh()
+    source, cp = os.path.join(run, "source"), os.path.join(run, "checkpoint")
+    raw = raw_deal_rows(spark)
+    for i, (lo, hi) in enumerate([(1, 4), (5, 8), (9, 11)]):
+        table = os.path.join(run, f"table-{i}")
+        if i:
+            compact_epochs(spark, os.path.join(run, f"table-{i - 1}"), table, ["deal_id"], jobs.DEAL_STATE_SCHEMA)
+            assert os.listdir(table).count("epoch=-1") == 1
+            assert jobs.read_deal_state(spark, table).exceptAll(state).count() == 0
+        raw.filter(F.col("row_seq").between(lo, hi)).coalesce(1).write.parquet(f"{source}/batch={i}")
+        state = jobs.stream_deal_state(spark, source, table, cp)
+    got = {r.deal_id: (r.stage, r.amount_paid) for r in state.collect()}
+    want = {r.deal_id: (r.stage, r.amount_paid) for r in D.collapse_deals(curate_deal_rows(raw)).collect()}
+    assert got == want
+    assert sum(r.rows for r in state.collect()) == raw.count()
+
+
 def test_merge_is_idempotent_and_order_free(spark):
     table = fresh()
     rows = curate_deal_rows(raw_deal_rows(spark))
