@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 
+FILE_LINKS = 10_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the links ``a, b``; ``root`` is its smallest reachable node.
@@ -32,6 +34,9 @@ def components(links: DataFrame) -> DataFrame:
                               F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("edge"))
             .select("edge.*").where("a <> b").distinct())
         path = f"{folder}/{turn}"
+        if before:
+            # Links hardly grow from round to round: few of them need no more than a few files.
+            small = small.coalesce(before[0] // FILE_LINKS + 1)
         small.write.parquet(path)
         edges = spark.read.parquet(path)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

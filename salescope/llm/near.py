@@ -224,12 +224,12 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85, bucket_r
     inside = (meetings.join(salted(large), ["leader", "salt"]).join(roots, F.col("set") == F.col("node"), "left")
               .select("leader", "salt", "set", "row", "size", F.coalesce("root", "set").alias("root")))
     groups = inside.groupBy("leader", "root").agg(F.count("*").alias("sets"), F.sum("size").alias("size"))
-    split = kept(groups.groupBy("leader").agg(F.max(F.struct("sets", "size", "root")).alias("main"),
-                                              F.sum("sets").alias("sets"), F.sum("size").alias("size"))
-                 .where("sets > main.sets")
-                 .select("leader", F.col("main.root").alias("main"),
-                         pieces(F.col("sets") - F.col("main.sets"), F.col("size") - F.col("main.size")).alias("apart"),
-                         pieces(F.col("main.sets"), F.col("main.size")).alias("together")), "split")
+    split = (groups.groupBy("leader").agg(F.max(F.struct("sets", "size", "root")).alias("main"),
+                                           F.sum("sets").alias("sets"), F.sum("size").alias("size"))
+             .where("sets > main.sets")
+             .select("leader", F.col("main.root").alias("main"),
+                     pieces(F.col("sets") - F.col("main.sets"), F.col("size") - F.col("main.size")).alias("apart"),
+                     pieces(F.col("main.sets"), F.col("main.size")).alias("together")))
     if not split.isEmpty():
         alone = F.col("root") != F.col("main")
         own = F.when(alone, F.pmod("set", F.col("apart"))).otherwise(F.col("apart") + F.pmod("set", F.col("together")))
