@@ -84,6 +84,19 @@ def test_selections_equal_filtered_kpis(spark):
     assert all(r[0] == sum(r[1:5]) for r in found.values())
 
 
+def test_selections_build_a_deal_anew_only_where_its_rows_differ(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, "M", "Lost", "S", "C", 5.0), (1, 2, "M", "Lost", "S", "C", None),
+         (2, 3, "M", "New Lead", "S", None, None), (2, 4, "M", "Payment Done", "S", "C", 50.0)],
+        "deal_id long, row_seq long, manager string, stage string, source string, campaign string, amount_paid double")
+    assert Counter(r.deal_id for r in D.deal_selections(rows).collect()) == {1: 1, 2: 5}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in D.deal_kpis_by_selection(rows).collect()}
+    assert len(got) == 2 * 2 * (4 + 3)
+    assert got[None, None, None, None] == got["M", None, "S", None] == (2, 0, 1, 1, 0, 50.0, 50.0)
+    assert got[None, "New Lead", "S", None] == (1, 1, 0, 0, 0, 0.0, 0.0)
+    assert got["M", None, None, "C"] == (2, 0, 1, 1, 0, 50.0, 50.0)
+
+
 def test_unusual_months_ignore_gaps_and_later_months(spark):
     spend = {1: 100.0, 2: 104.0, 3: 96.0, 4: 900.0, 5: 101.0, 10: 900.0, 11: 100.0}
     rows = [(f"2024-{month:02d}", "S", "A", value) for month, value in spend.items()] + [("soon", "S", "A", 1.0)]
