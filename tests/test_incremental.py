@@ -80,6 +80,32 @@ def test_a_stream_goes_on_after_its_table_was_compacted(spark):
     assert sum(r.rows for r in state.collect()) == raw.count()
 
 
+def test_late_alerts_across_batches(spark, monkeypatch):
+    """Made-up deals: 1 is quiet for two months, 2 for two years, 3 stays active; 4 arrives too late."""
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    days = [[(1, "New Lead", "2024-01-01"), (2, "New Lead", "2022-03-01"), (3, "New Lead", "2024-01-01")],
+            [(1, None, "2024-01-05"), (3, "Qualified", "2024-01-20")],
+            [(3, "Lost", "2024-02-10"), (4, "New Lead", "2021-01-01")],
+            [(1, "Lost", "2024-03-05"), (2, "Lost", "2024-03-05"), (4, "Lost", "2024-03-05"), (1, "Qualified", "2024-03-06")]]
+    run, seq = fresh(), 0
+    source, table, cp = (os.path.join(run, p) for p in ("source", "table", "checkpoint"))
+    for i, rows in enumerate(days):
+        raw = spark.createDataFrame([(deal, seq + k, stage, day) for k, (deal, stage, day) in enumerate(rows)],
+                                    "deal_id long, row_seq long, stage string, day string")
+        seq += len(rows)
+        (raw.select("deal_id", "row_seq", "stage", F.col("day").cast("timestamp_ntz").alias("modified_time"))
+         .coalesce(1).write.parquet(f"{source}/batch={i}"))
+        alerts = jobs.stream_late_deal_alerts(spark, source, table, cp, watermark="365 days")
+    assert [tuple(r)[:5] for r in alerts.collect()] == [(1, 7, "New Lead", "Lost", 60.0)]
+
+
+def test_late_alerts_call_no_python_for_each_deal(spark):
+    events = spark.createDataFrame([], "deal_id long, row_seq long, stage string, modified_time timestamp_ntz, epoch long")
+    for result in (jobs.late_stage_alerts(events, 0), jobs.last_activity(events)):
+        plan = result._jdf.queryExecution().toString()
+        assert "Pandas" not in plan and "Python" not in plan
+
+
 def test_merge_is_idempotent_and_order_free(spark):
     table = fresh()
     rows = curate_deal_rows(raw_deal_rows(spark))
