@@ -266,3 +266,11 @@ def test_empty_tables(spark):
     assert near.near_duplicates(none).count() == repetition.measure(none).count() == 0
     assert language.identify(none, language.train(none)).count() == 0
     assert classes.score(none, classes.train(none)).count() == 0
+
+
+def test_rows_are_sorted_out_before_a_join(spark):
+    table = spark.range(20_000).select(F.xxhash64("id").alias("row"), "id")
+    wanted = table.where("id % 100 = 7")
+    got = {r.id for r in near.likely_in(table, wanted.select("row")).collect()}
+    assert {r.id for r in wanted.collect()} <= got and len(got) < 210
+    assert near.likely_in(table, wanted.select("row").limit(0)).isEmpty()
