@@ -60,6 +60,14 @@ def test_history_laws(spark, name):
     assert all(r.avg_open <= r.peak_open + 1e-9 for r in history.manager_workload(spark, data_dir(name)).collect())
 
 
+def test_workload_leaves_out_managers_who_never_had_an_open_deal(spark):
+    rows = exported(spark, [(3, "New Lead", "M1", None), (5, "Qualified", "M2", 5.0), (7, "Lost", None, 5.0)])
+    got = H.manager_workload(rows).collect()
+    assert [(r.month, r.manager, r.peak_open, r.peak_at) for r in got] == [("2024-01", "M1", 1, AT[2])]
+    assert got[0].avg_open == pytest.approx(4 / 31)
+    assert H.manager_workload(exported(spark, [(3, "New Lead", None, None)])).collect() == []
+
+
 def test_one_deal_with_very_many_changes(spark):
     count = 3000
     stages = F.when(F.col("id") % 2 == 0, "Qualified").otherwise("Lost")

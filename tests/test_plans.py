@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from salescope.operators import history as H
 from salescope.plans import activity, calls, deals, geo, marketing, quality, sequences
+from salescope.sources import load_deal_rows
 from tests.conftest import data_dir
 
 PURE_JOBS = {
@@ -58,6 +60,15 @@ def test_scans_read_only_needed_columns(spark):
     assert schema and all("campaign" not in s and "contact" not in s for s in schema)
 
 
+def test_workload_derives_deal_changes_once_for_each_use(spark):
+    def stage_scans(df) -> int:
+        return sum(line.startswith("ReadSchema") and "stage:" in line for line in plan_of(df).splitlines())
+
+    rows = load_deal_rows(spark, data_dir("sf0.001"))
+    # The number open is summed up within each day and over the days.
+    assert stage_scans(H.manager_workload(rows)) == 2 * stage_scans(H.state_changes(rows))
+
+
 def test_period_selection_prunes_curated_partitions(spark):
     from salescope.operators.selection import filter_period
     from salescope.sources import output_root
