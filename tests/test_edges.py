@@ -248,12 +248,12 @@ def test_sessions_match_brute_force(spark):
         assert g.stages == len(set(staged))
 
 
-@pytest.mark.parametrize("width", [1, 3, 50, 1 << 16])
+@pytest.mark.parametrize("width", [1, 3, 50, 1 << 16, 0])
 def test_prefix_any_bucket_width(spark, width):
     rng = random.Random(width)
     data = [(i, rng.randint(1, 5), rng.choice([None, 1, 2, 3])) for i in range(200)]
     df = spark.createDataFrame(data, "row_seq long, k long, v int")
-    got = S.exclusive_prefix(df, "k", ["row_seq"], S.seq_bucket("row_seq", width),
+    got = S.exclusive_prefix(df, "k", ["row_seq"], S.seq_bucket("row_seq", width) if width else None,
                              {"mx": ("max", "v"), "sm": ("sum", "v"), "ls": ("last", "v")})
     result = {r.row_seq: (r.mx, r.sm, r.ls) for r in got.collect()}
     seen = {}

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from salescope.operators import deals as D
 from salescope.operators import history as H
 from salescope.operators import marketing as M
+from salescope.operators import sequence as S
 from salescope.operators.selection import ntz_literal
 from salescope.plans import deals, history
-from salescope.sources import curate_deal_rows, load_deal_rows
-from tests.builders import raw_deal_rows
+from salescope.sources import curate_calls, curate_deal_rows, load_deal_rows
+from tests.builders import raw_calls, raw_deal_rows
 from tests.conftest import data_dir
 
 AT = [datetime(2024, 1, day) for day in range(1, 32)]
@@ -68,8 +69,36 @@ def test_workload_leaves_out_managers_who_never_had_an_open_deal(spark):
     assert H.manager_workload(exported(spark, [(3, "New Lead", None, None)])).collect() == []
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_busy_deals_have_the_same_history(spark, name, monkeypatch):
+    jobs = [history.deal_history, history.stage_change_calls]
+    whole = [Counter(job(spark, data_dir(name)).collect()) for job in jobs]
+    monkeypatch.setattr(S, "BUSY_ROWS", 3)
+    assert S.busy_keys(load_deal_rows(spark, data_dir(name)), "deal_id").count() > 10
+    assert [Counter(job(spark, data_dir(name)).collect()) for job in jobs] == whole
+
+
+def test_rows_without_a_deal_follow_each_other_only_within_a_day(spark):
+    rows = exported(spark, [(3, "New Lead", "M", None), (3, "Lost", "M", None), (5, "Qualified", "M", None)])
+    hours = F.make_dt_interval(hours=F.col("row_seq").cast("int"))
+    rows = rows.withColumns({"deal_id": F.lit(None).cast("long"), "modified_time": F.col("modified_time") + hours})
+    got = H.state_changes(rows).orderBy("changed_at").collect()
+    assert [(r.stage, r.old_stage, r.is_first) for r in got] == [
+        ("New Lead", None, True), ("Lost", "New Lead", False), ("Qualified", None, True)]
+
+
+def test_a_call_at_the_time_of_a_change_comes_before_it(spark):
+    rows = exported(spark, [(3, "New Lead", "M", None), (5, "Qualified", "M", None), (7, "Lost", "M", None)])
+    calls = curate_calls(raw_calls(spark, [
+        (1, "2024-01-05 00:00:00", "A", "out", 60.0, 1), (2, "2024-01-05 00:00:00", "B", "out", 60.0, 1),
+        (2, "2024-01-05 00:00:00", "B", "out", 60.0, 1), (3, "2024-01-05 00:00:01", "C", "out", 1.0, 1),
+        (4, "2024-01-07 00:00:01", "D", "out", 60.0, 1), (5, "2024-01-04 00:00:00", "E", "out", 60.0, None)]))
+    got = H.stage_change_calls(rows, calls).orderBy("changed_at").collect()
+    assert [(r.new_stage, r.call_id, r.caller, r.hours) for r in got] == [("Qualified", 2, "B", 0.0), ("Lost", 2, "B", 48.0)]
+
+
 def test_one_deal_with_very_many_changes(spark):
-    count = 3000
+    count = S.BUSY_ROWS + 1000
     stages = F.when(F.col("id") % 2 == 0, "Qualified").otherwise("Lost")
     start = ntz_literal(AT[0])
     rows = spark.range(count).select(

@@ -69,6 +69,15 @@ def test_workload_derives_deal_changes_once_for_each_use(spark):
     assert stage_scans(H.manager_workload(rows)) == 2 * stage_scans(H.state_changes(rows))
 
 
+def test_deals_with_few_rows_are_ordered_without_a_summary(spark):
+    changes = H.state_changes(load_deal_rows(spark, data_dir("sf0.001")))
+    changes.collect()
+    ran = plan_of(changes).split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in ran
+    # One shuffle merges the rows of a deal and time, the other puts them in order.
+    assert ran.count("- Exchange") == 2
+
+
 def test_period_selection_prunes_curated_partitions(spark):
     from salescope.operators.selection import filter_period
     from salescope.sources import output_root
