campaign_sales_credit: put touches and sales in one order per contact

Symptom: campaign_sales_credit shuffled over six times what it read.
Evidence: Every contact was cut into days for both passes over its deals, with a summary per day almost as large as the deals, and the touches were then joined back on contact and time.
Fix: Order touches and sales together, so each touch gets its shares without a join, and cut only contacts with over 4,096 deals into days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1111 -> 590 s, shuffle 3.56 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.44 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3988 -> 1815 s, shuffle 20.37 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.64 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1093 -> 586 s, shuffle 3.47 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.44 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -6,13 +6,13 @@ each other: running totals along their creation times take the place of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import ntz_micros
 from salescope.operators.deals import is_real_paid_deal, real_paid_deals
 from salescope.operators.history import day_of
-from salescope.operators.sequence import exclusive_prefix
+from salescope.operators.sequence import busy_keys, exclusive_prefix, split_busy
 
 
 def campaign_sales_credit(deals: DataFrame) -> DataFrame:
@@ -20,37 +20,58 @@ def campaign_sales_credit(deals: DataFrame) -> DataFrame:
 
     A sale's touches are its contact's deals with a campaign, created up to the
     sale's creation time. Its amount goes to the first touch, to the last one,
-    and in equal shares to all. Going forward in time a contact's touches are
-    counted; going back, the shares of later sales add up for every touch.
+    and in equal shares to all.
     """
+    sale = is_real_paid_deal()
     own = deals.where("contact IS NOT NULL AND created_time IS NOT NULL").select(
-        "contact", "campaign", ntz_micros("created_time").alias("_t"), "deal_id", "amount_paid",
-        is_real_paid_deal().alias("is_sale")).where("campaign IS NOT NULL OR is_sale")
-    touch = F.when(F.col("campaign").isNotNull(), F.struct("_t", "deal_id", "campaign"))
-    times = own.groupBy("contact", "_t").agg(
-        F.count("campaign").alias("touches"), F.min(touch).alias("first"), F.max(touch).alias("last"),
-        F.count_if("is_sale").alias("sales"), F.coalesce(F.sum(F.when(F.col("is_sale"), F.col("amount_paid"))), F.lit(0.0)).alias("amount"))
-    before = exclusive_prefix(times, "contact", ["_t"], day_of("_t"), {
-        "_touches": ("sum", "touches"), "_first": ("min", "first"), "_last": ("max", "last")})
-    reached = before.select(
-        "contact", "_t", (-F.col("_t")).alias("_back"), "amount", "sales", (F.col("touches") + F.col("_touches")).alias("touches"),
-        F.least("first", "_first")["campaign"].alias("first"), F.greatest("last", "_last")["campaign"].alias("last"))
-    reached = reached.where("touches > 0").withColumn("share", F.col("amount") / F.col("touches"))
-    ends = reached.where("sales > 0").select(F.explode(F.array(
-        F.struct(F.col("first").alias("campaign"), F.col("amount").alias("first_touch"), F.lit(0.0).alias("last_touch")),
-        F.struct(F.col("last").alias("campaign"), F.lit(0.0).alias("first_touch"), F.col("amount").alias("last_touch")))).alias("end")
-        ).select("end.*")
-    later = exclusive_prefix(reached, "contact", ["_back"], day_of("_back"), {
-        "_share": ("sum", "share"), "_sales": ("sum", "sales")}).select(
-            "contact", "_t", (F.col("share") + F.col("_share")).alias("share"), (F.col("sales") + F.col("_sales")).alias("sales"))
-    touches = own.where("campaign IS NOT NULL").groupBy("contact", "campaign", "_t").agg(F.count("*").alias("touches"))
-    shared = (touches.join(later, ["contact", "_t"]).groupBy("contact", "campaign")
-              .agg(F.max("sales").alias("sales"), F.sum(F.col("share") * F.col("touches")).alias("shared"))
-              .where("sales > 0").groupBy("campaign").agg(F.sum("sales").alias("sales"), F.sum("shared").alias("shared")))
-    credited = ends.groupBy("campaign").agg(F.sum("first_touch").alias("first_touch"), F.sum("last_touch").alias("last_touch"))
-    return shared.join(credited, "campaign", "left").select(
-        "campaign", "sales", F.coalesce("first_touch", F.lit(0.0)).alias("first_touch"),
-        F.coalesce("last_touch", F.lit(0.0)).alias("last_touch"), "shared")
+        "contact", "campaign", ntz_micros("created_time").alias("_t"), F.col("deal_id").alias("first_id"),
+        F.col("deal_id").alias("last_id"), F.col("campaign").isNotNull().cast("long").alias("touches"),
+        sale.cast("long").alias("sales"), F.when(sale, F.col("amount_paid")).alias("amount")).where("touches > 0 OR sales > 0")
+    few, many = split_busy(own, "contact", busy_keys(deals.where("contact IS NOT NULL"), "contact"))
+    # Deals of a busy contact that were created at once, as by an import, are merged before they are put in order.
+    many = many.groupBy("contact", "campaign", "_t").agg(
+        F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"),
+        *[F.sum(name).alias(name) for name in ("touches", "sales", "amount")])
+    # Summed up in a stage of its own, so that no task holds both the sorted deals and the sums in memory.
+    credits = _credits(few, whole=True).repartition("contact", "campaign").union(_credits(many, whole=False))
+    amounts = [F.sum(name).alias(name) for name in ("first_touch", "last_touch", "shared")]
+    return (credits.groupBy("contact", "campaign").agg(F.max("sales").alias("sales"), *amounts)
+            .where("sales > 0").groupBy("campaign").agg(F.sum("sales").alias("sales"), *amounts))
+
+
+def _credits(deals: DataFrame, whole: bool) -> DataFrame:
+    """What sales credit to each touch; ``whole`` orders every contact's deals in one piece.
+
+    Touches and sales are put in order of time, touches first. Going forward, a
+    sale counts the touches before it; going back, a touch adds up the shares of
+    the sales after it.
+    """
+    touch = ~F.col("is_sale")
+    events = (deals.withColumn("is_sale", F.explode(F.array(F.lit(False), F.lit(True))))
+              .where(F.when(touch, F.col("touches")).otherwise(F.col("sales")) > 0).select(
+                  "contact", "_t", "is_sale", F.when(touch, F.col("touches")).alias("touches"),
+                  F.when(touch, F.struct("_t", "first_id", "campaign")).alias("_first"),
+                  F.when(touch, F.struct("_t", "last_id", "campaign")).alias("_last"),
+                  F.when(~touch, F.col("sales")).alias("sales"), F.when(~touch, F.col("amount")).alias("amount")))
+    reached = exclusive_prefix(events, "contact", ["_t", "is_sale"], None if whole else day_of("_t"), {
+        "before": ("sum", "touches"), "first": ("min", "_first"), "last": ("max", "_last")})
+    reached = reached.where(touch | (F.col("before") > 0)).select(
+        "contact", (-F.col("_t")).alias("_back"), touch.alias("is_touch"), "touches", "sales", "amount",
+        (F.col("amount") / F.col("before")).alias("share"), F.when(touch, F.col("_first.campaign")).alias("campaign"),
+        F.when(~touch, F.col("first.campaign")).alias("first"), F.when(~touch, F.col("last.campaign")).alias("last"))
+    credited = exclusive_prefix(reached, "contact", ["_back", "is_touch"], None if whole else day_of("_back"), {
+        "later_sales": ("sum", "sales"), "later_share": ("sum", "share")})
+    none, amount = F.lit(0.0), F.col("amount")
+
+    def credit(campaign: str, sales: Column, first_touch: Column, last_touch: Column, shared: Column) -> Column:
+        return F.struct(F.col(campaign).alias("campaign"), sales.cast("long").alias("sales"), first_touch.alias("first_touch"),
+                        last_touch.alias("last_touch"), shared.alias("shared"))
+
+    return credited.select("contact", F.explode(
+        F.when(F.col("is_touch"), F.array(
+            credit("campaign", F.col("later_sales"), none, none, F.col("later_share") * F.col("touches"))))
+        .otherwise(F.array(credit("first", F.lit(0), amount, none, none), credit("last", F.lit(0), none, amount, none)))
+        ).alias("credit")).select("contact", "credit.*")
 
 
 def next_course(deals: DataFrame) -> DataFrame:

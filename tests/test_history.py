@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from salescope.operators import attribution as A
 from salescope.operators import deals as D
 from salescope.operators import history as H
 from salescope.operators import marketing as M
@@ -15,6 +16,7 @@ from salescope.plans import deals, history
 from salescope.sources import curate_calls, curate_deal_rows, load_deal_rows
 from tests.builders import raw_calls, raw_deal_rows
 from tests.conftest import data_dir
+from tests.test_plans import plan_of
 
 AT = [datetime(2024, 1, day) for day in range(1, 32)]
 
@@ -97,6 +99,32 @@ def test_a_call_at_the_time_of_a_change_comes_before_it(spark):
     assert [(r.new_stage, r.call_id, r.caller, r.hours) for r in got] == [("Qualified", 2, "B", 0.0), ("Lost", 2, "B", 48.0)]
 
 
+def sold(spark, deals):
+    """Deals from (contact, campaign, day, amount); those with an amount are sales."""
+    return spark.createDataFrame(
+        [(k, contact, campaign, AT[day - 1] if day else None, amount or 0.0, "Payment Done" if amount else "Lost", False, False)
+         for k, (contact, campaign, day, amount) in enumerate(deals)],
+        "deal_id long, contact string, campaign string, created_time timestamp_ntz, amount_paid double, stage string, "
+        "is_trial boolean, is_demo_payment boolean")
+
+
+@pytest.mark.parametrize("busy_rows", [S.BUSY_ROWS, 1])
+def test_sales_credit_counts_all_touches_up_to_the_time_of_sale(spark, busy_rows, monkeypatch):
+    monkeypatch.setattr(S, "BUSY_ROWS", busy_rows)
+    deals = sold(spark, [
+        ("c1", "A", 1, None), ("c1", None, 3, 90.0), ("c1", "B", 3, None), ("c1", "B", 3, None), ("c1", "A", 5, 40.0), ("c1", "C", 9, None),
+        ("c2", None, 2, 50.0), ("c2", "A", 4, None), ("c3", "B", 4, 20.0), (None, "A", 1, 70.0), ("c4", "A", None, 70.0)])
+    got = {r.campaign: tuple(r)[1:] for r in A.campaign_sales_credit(deals).collect()}
+    assert got == {"A": pytest.approx((2, 130.0, 40.0, 50.0)), "B": pytest.approx((3, 20.0, 110.0, 100.0))}
+
+
+def test_sales_credit_orders_contacts_with_few_deals_without_a_summary(spark):
+    credit = A.campaign_sales_credit(sold(spark, [("c1", "A", 1, None), ("c1", "B", 3, 90.0)]))
+    assert len(credit.collect()) == 2
+    ran = plan_of(credit).split("== Initial Plan ==")[0]
+    assert "Join" not in ran and ran.count("- Exchange") == 3
+
+
 def test_one_deal_with_very_many_changes(spark):
     count = S.BUSY_ROWS + 1000
     stages = F.when(F.col("id") % 2 == 0, "Qualified").otherwise("Lost")
